@@ -289,3 +289,31 @@ def answer_text_sink(spark, data_dir, out_dir: str | None = None):
 def crash_report(spark, data_dir, out_dir: str | None = None):
     out = out_dir or fresh_folder(spark, "crash-report")
     return R.crash_report(load_tables(spark, data_dir), out)
+
+
+# --- streaming -----------------------------------------------------------------
+# `data_dir` is the landing folder: table files are picked up by name
+# (`units*.parquet`, ...), so each job consumes whatever has arrived there.
+
+
+def unit_stream_dedup(spark, data_dir, work_dir: str | None = None):
+    from crashlens.streaming import append_new_distinct_rows, read_arriving
+
+    work = (work_dir or fresh_folder(spark, "units-stream")).rstrip("/")
+    append_new_distinct_rows(read_arriving(spark, data_dir, "units"), f"{work}/units", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/units")
+
+
+def fatal_crash_stream_count(spark, data_dir, work_dir: str | None = None):
+    from crashlens.streaming import read_arriving, read_count, running_fatal_crash_count
+
+    work = (work_dir or fresh_folder(spark, "fatal-stream")).rstrip("/")
+    running_fatal_crash_count(read_arriving(spark, data_dir, "persons"), f"{work}/count", f"{work}/checkpoint")
+    return read_count(spark, f"{work}/count")
+
+
+def crash_report_incremental(spark, data_dir, work_dir: str | None = None):
+    from crashlens.streaming import refresh_crash_report
+
+    work = (work_dir or fresh_folder(spark, "report-refresh")).rstrip("/")
+    return refresh_crash_report(spark, data_dir, f"{work}/store", f"{work}/report")

@@ -10,7 +10,10 @@ otherwise trim leading and trailing blanks.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -21,20 +24,31 @@ _CSV_OPTIONS = {
 }
 
 
-def read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_text_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV with a header; every column is nullable text, bound by header name.
 
-    `multi_line=True` accepts quoted values spanning lines, at the price of
-    reading each file in one task; leave it off for large single-line extracts
-    so that Spark can split files.
+    With `columns`, the result has exactly those columns in that order, looked
+    up by name (case-insensitively) whatever order the file uses; a missing one
+    raises an error naming it. `multi_line=True` accepts quoted values spanning
+    lines, at the price of reading each file in one task; leave it off for
+    large single-line extracts so that Spark can split files.
     """
-    return (
+    df = (
         spark.read.options(**_CSV_OPTIONS)
         .option("inferSchema", "false")
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    if columns is None:
+        return df
+    by_name = {c.lower(): c for c in df.columns}
+    missing = [c for c in columns if c.lower() not in by_name]
+    if missing:
+        raise ValueError(f"CSV file {path} has no column '{missing[0]}'")
+    return df.select(*[F.col(f"`{by_name[c.lower()]}`").alias(c) for c in columns])
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:

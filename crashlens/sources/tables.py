@@ -45,6 +45,26 @@ REQUIRED_COLUMNS = {
     "charges": ("crash_id", "unit_nbr", "charge"),
 }
 
+# Declared column types of the extract files, used where files are read as a
+# stream and the schema must be known before the first file arrives.
+TABLE_SCHEMAS = {
+    "units": (
+        "crash_id BIGINT, unit_nbr INT, unit_desc_id STRING, vin STRING, veh_mod_year STRING, "
+        "veh_make_id STRING, veh_mod_id STRING, veh_body_styl_id STRING, veh_color_id STRING, "
+        "veh_lic_state_id STRING, tot_injry_cnt STRING, death_cnt STRING, fin_resp_type_id STRING, "
+        "veh_dmag_scl_1_id STRING, veh_dmag_scl_2_id STRING, contrib_factr_1_id STRING"
+    ),
+    "persons": (
+        "crash_id BIGINT, unit_nbr INT, prsn_nbr INT, prsn_type_id STRING, prsn_injry_sev_id STRING, "
+        "prsn_age STRING, prsn_ethnicity_id STRING, prsn_gndr_id STRING, prsn_alc_rslt_id STRING, "
+        "prsn_drg_rslt_id STRING, drvr_lic_type_id STRING, drvr_lic_state_id STRING, drvr_zip STRING, "
+        "tot_injry_cnt STRING, death_cnt STRING"
+    ),
+    "damages": "crash_id BIGINT, damaged_property STRING",
+    "restrictions": "crash_id BIGINT, unit_nbr INT, prsn_nbr INT, drvr_lic_restric_id STRING",
+    "charges": "crash_id BIGINT, unit_nbr INT, prsn_nbr INT, charge STRING, citation_nbr STRING",
+}
+
 UNIT_KEY = ("crash_id", "unit_nbr")
 CRASH_KEY = ("crash_id",)
 
@@ -108,3 +128,8 @@ class CrashTables:
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> CrashTables:
     """Read and check all five tables in `folder`; nothing is scanned until an action."""
     return CrashTables(**{name: read_table(spark, folder, name, fmt) for name in TABLE_NAMES})
+
+
+def column_names(table: str) -> list[str]:
+    """The declared column names of a crash table, in delivery order."""
+    return [part.strip().split(" ")[0] for part in TABLE_SCHEMAS[table].split(",")]
