@@ -144,7 +144,9 @@ def crash_report(tables: CrashTables, out_dir: str) -> DataFrame:
                 df, line = answers[name]
                 write_lines(df, line(df).alias("line"), f"{out}/{name}")
             else:
-                write_single_csv(ranked[name](), f"{out}/{name}")
+                result = ranked[name]()
+                by_rank = result.orderBy(c("rank"), *[c(k).asc_nulls_last() for k in result.columns[:2]])
+                write_single_csv(by_rank, f"{out}/{name}")
     finally:
         units.unpersist()
         persons.unpersist()

@@ -95,11 +95,16 @@ def check_columns(table: str, df: DataFrame, required: Iterable[str] | None = No
     return df
 
 
-def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, table: str, fmt: str = "parquet", partitions: int | None = None
+) -> DataFrame:
     """Read one crash table from `folder` (one `<table>.<fmt>` file or folder) and check it.
 
     CSV input is read by header with every column as nullable text (see
-    `crashlens.sources.csv.read_text_csv`).
+    `crashlens.sources.csv.read_text_csv`). `partitions` spreads the rows
+    round-robin over that many partitions; by default Spark sizes the scan
+    splits itself (`spark.sql.files.maxPartitionBytes`), which is what large
+    inputs want.
     """
     path = f"{folder.rstrip('/')}/{table}.{fmt}"
     if fmt == "csv":
@@ -108,7 +113,8 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
         df = read_text_csv(spark, path)
     else:
         df = spark.read.format(fmt).load(path)
-    return check_columns(table, normalize_columns(df))
+    df = check_columns(table, normalize_columns(df))
+    return df.repartition(partitions) if partitions else df
 
 
 @dataclass(frozen=True)
@@ -125,9 +131,11 @@ class CrashTables:
         return [(name, getattr(self, name)) for name in TABLE_NAMES]
 
 
-def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> CrashTables:
+def load_tables(
+    spark: SparkSession, folder: str, fmt: str = "parquet", partitions: int | None = None
+) -> CrashTables:
     """Read and check all five tables in `folder`; nothing is scanned until an action."""
-    return CrashTables(**{name: read_table(spark, folder, name, fmt) for name in TABLE_NAMES})
+    return CrashTables(**{name: read_table(spark, folder, name, fmt, partitions) for name in TABLE_NAMES})
 
 
 def column_names(table: str) -> list[str]:

@@ -13,13 +13,15 @@ from crashlens import jobs
 from crashlens.plans import reference_sql, reference_sql_names
 from tests.conftest import as_bag, data_root, duck_rows
 
-SIZES = ("sf0.001", "sf0.01")
+SIZES = ("sf0.001", "sf0.01", "odd")
 
 
 @pytest.mark.parametrize("size", SIZES)
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql(spark, name, size):
     folder = data_root() / size
+    if not folder.exists():
+        pytest.skip(f"no {size} tables")
     expected, expected_cols = duck_rows(reference_sql(name), folder)
     result = getattr(jobs, name)(spark, str(folder))
     assert result.columns == expected_cols
