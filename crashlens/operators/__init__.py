@@ -8,7 +8,7 @@ from crashlens.operators.distinct import (
     count_rows,
     distinct_rows,
 )
-from crashlens.operators.lookup import join_lookup, materialize, sized_for_broadcast
+from crashlens.operators.lookup import is_small, join_lookup, materialize, sized_for_broadcast
 from crashlens.operators.ranking import (
     first_by,
     rank_between,
@@ -25,6 +25,7 @@ __all__ = [
     "count_rows",
     "distinct_rows",
     "first_by",
+    "is_small",
     "join_lookup",
     "materialize",
     "rank_between",

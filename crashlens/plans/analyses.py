@@ -1,7 +1,9 @@
 """The eight standard crash analyses and the two lookups they share.
 
-Each function is lazy: it takes DataFrames and parameters and returns a
-DataFrame, runs no action and reads no path. Input conventions:
+Each function takes DataFrames and parameters and returns a lazy DataFrame
+and reads no path. The only work done eagerly is materialising a small
+computed lookup (the top colours and states) so its size can be checked before
+it is broadcast. Input conventions:
 
 * ``units`` is the units table *with exact duplicate rows removed*
   (`crashlens.plans.rows.distinct_units`) wherever rows are counted or summed.
@@ -35,7 +37,8 @@ from crashlens.operators import (
     count_distinct_by,
     count_rows,
     first_by,
-    join_lookup,
+    is_small,
+    materialize,
     rank_between,
     top_k_with_ties,
     top_per_group,
@@ -258,9 +261,32 @@ def insured_damage_crashes_by_state(units: DataFrame, damages: DataFrame) -> Dat
 # ---------------------------------------------------------------------------
 
 
-def _units_per_value(units: DataFrame, column: str, alias: str) -> DataFrame:
-    present = units.where(X.known(column)).select(*UNIT_KEY, c(column).alias(alias))
-    return count_distinct_by(present, [alias], list(UNIT_KEY), "unit_count")
+def top_values_by_units(units: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """Top values of several unit columns by distinct unit keys, in one pass over units.
+
+    `limits` maps a column to its k. Every unit row yields one (column, value)
+    pair per column; NULL and `NA` values are left out. Per pair, unit_count is
+    the number of distinct (crash_id, unit_nbr) keys, a NULL part counting as
+    a value, and rank orders the values of one column. Rows with rank <= k of
+    their column are kept, ties at the cut included. Columns: column, value,
+    unit_count, rank. Raw or de-duplicated units give the same result.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(name).alias("column"), c(name).alias("value")) for name in limits])
+    ).alias("pair")
+    stacked = units.select(*UNIT_KEY, pairs).select(*UNIT_KEY, "pair.column", "pair.value")
+    present = stacked.where(X.known("value"))
+    counts = count_distinct_by(present, ["column", "value"], list(UNIT_KEY), "unit_count")
+    widest = top_k_with_ties(counts, "unit_count", max(limits.values()), partition_by=["column"])
+    limit = None
+    for name, k in limits.items():
+        limit = F.when(c("column") == name, F.lit(k)) if limit is None else limit.when(c("column") == name, F.lit(k))
+    return widest.where(c("rank") <= limit)
+
+
+def _top_values(units: DataFrame, column: str, alias: str, k: int) -> DataFrame:
+    top = top_values_by_units(units, {column: k})
+    return top.select(c("value").alias(alias), "unit_count", "rank")
 
 
 def top_licence_states(units: DataFrame, k: int = 25) -> DataFrame:
@@ -269,12 +295,12 @@ def top_licence_states(units: DataFrame, k: int = 25) -> DataFrame:
     State `NA` and NULL are left out; all body styles count. Two versions of
     one unit key count once.
     """
-    return top_k_with_ties(_units_per_value(units, "veh_lic_state_id", "state"), "unit_count", k)
+    return _top_values(units, "veh_lic_state_id", "state", k)
 
 
 def top_vehicle_colors(units: DataFrame, k: int = 10) -> DataFrame:
     """Vehicle colours ranked by distinct unit keys, top `k` with ties (raw or de-duplicated units)."""
-    return top_k_with_ties(_units_per_value(units, "veh_color_id", "color"), "unit_count", k)
+    return _top_values(units, "veh_color_id", "color", k)
 
 
 # ---------------------------------------------------------------------------
@@ -312,15 +338,20 @@ def top_speeding_makes(
 ) -> DataFrame:
     """Makes of cars with licensed, speeding drivers, among top colours and states; top `k`.
 
-    The colour and state lists are computed over all units, then broadcast to
-    the car rows only when proven small. Raw or de-duplicated units give the
+    The colour and state lists are computed over all units in one pass,
+    materialised once, and broadcast to the car rows only when proven small. Raw or de-duplicated units give the
     same result, since only distinct (unit key, make) pairs are counted.
     """
-    colors = top_vehicle_colors(units, top_colors).select(c("color").alias("veh_color_id"))
-    states = top_licence_states(units, top_states).select(c("state").alias("veh_lic_state_id"))
+    lookups = materialize(top_values_by_units(units, {"veh_color_id": top_colors, "veh_lic_state_id": top_states}))
+    broadcast = is_small(lookups)
+
+    def values_of(column: str) -> DataFrame:
+        values = lookups.where(c("column") == column).select(c("value").alias(column))
+        return F.broadcast(values) if broadcast else values
+
     cars = units.where(X.is_car()).select(*UNIT_KEY, "veh_make_id", "veh_color_id", "veh_lic_state_id")
-    cars = join_lookup(cars, colors, "veh_color_id")
-    cars = join_lookup(cars, states, "veh_lic_state_id")
+    cars = cars.join(values_of("veh_color_id"), "veh_color_id", "left_semi")
+    cars = cars.join(values_of("veh_lic_state_id"), "veh_lic_state_id", "left_semi")
     eligible = licensed_speeding_units(restrictions, charges, charge)
     makes = (
         cars.join(eligible, list(UNIT_KEY), "left_semi")

@@ -60,7 +60,7 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             aggs.append(F.count(F.when(value.isNull(), F.lit(1))).alias(f"n{i}"))
             if dtype == "string":
                 aggs.append(F.count(F.when(value == X.NA, F.lit(1))).alias(f"a{i}"))
-                aggs.append(F.count(F.when(value.rlike(r"^ *\z"), F.lit(1))).alias(f"b{i}"))
+                aggs.append(F.count(F.when(F.trim(value) == "", F.lit(1))).alias(f"b{i}"))
             else:
                 aggs.append(F.lit(0).cast("bigint").alias(f"a{i}"))
                 aggs.append(F.lit(0).cast("bigint").alias(f"b{i}"))

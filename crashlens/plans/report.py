@@ -17,6 +17,8 @@ raised to the caller.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,39 +116,51 @@ def load_summary(tables: CrashTables) -> DataFrame:
     return out
 
 
-def crash_report(tables: CrashTables, out_dir: str) -> DataFrame:
+def crash_report(tables: CrashTables, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Run the eight standard analyses once and write each answer under `out_dir/<analysis>`.
 
     Units are de-duplicated once, projected to the columns the analyses read
-    and persisted, as are persons; both are released when the report is done.
-    Returns one row per analysis: its name and the number of result rows
-    written, read back from the outputs.
+    and persisted, as are persons; both are materialised before any analysis
+    starts and released when the report is done. The eight analyses are then
+    submitted as concurrent Spark jobs (`parallelism` at a time), so stages
+    with few tasks, such as final ranks, do not leave the cluster idle. Any
+    failure is raised after the running jobs finish. Returns one row per
+    analysis: its name and the number of result rows written, read back from
+    the outputs.
     """
     spark = tables.units.sparkSession
     out = out_dir.rstrip("/")
     units = distinct_units(tables.units).select(*REQUIRED_COLUMNS["units"]).persist(StorageLevel.MEMORY_AND_DISK)
     persons = tables.persons.select(*REQUIRED_COLUMNS["persons"]).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = {
+        "fatal_crashes_by_gender": (lambda: A.fatal_crashes_by_gender(persons), fatal_line),
+        "units_by_body_style": (lambda: A.units_by_body_style(units), body_style_line),
+        "top_state_by_gender": (lambda: A.top_state_by_gender(units, persons), state_line),
+        "insured_damage_no_property": (lambda: A.insured_damage_no_property(units, tables.damages), insured_damage_line),
+    }
+    ranked = {
+        "makes_by_casualties": lambda: A.makes_by_casualties(units),
+        "top_ethnicity_by_body_style": lambda: A.top_ethnicity_by_body_style(units, persons),
+        "top_alcohol_zips": lambda: A.top_alcohol_zips(units, persons),
+        "top_speeding_makes": lambda: A.top_speeding_makes(units, tables.restrictions, tables.charges),
+    }
+
+    def write(name: str) -> None:
+        if name in lines:
+            build, line = lines[name]
+            df = build()
+            write_lines(df, line(df).alias("line"), f"{out}/{name}")
+        else:
+            result = ranked[name]()
+            by_rank = result.orderBy(c("rank"), *[c(k).asc_nulls_last() for k in result.columns[:2]])
+            write_single_csv(by_rank, f"{out}/{name}")
+
     try:
-        answers = {
-            "fatal_crashes_by_gender": (A.fatal_crashes_by_gender(persons), fatal_line),
-            "units_by_body_style": (A.units_by_body_style(units), body_style_line),
-            "top_state_by_gender": (A.top_state_by_gender(units, persons), state_line),
-            "insured_damage_no_property": (A.insured_damage_no_property(units, tables.damages), insured_damage_line),
-        }
-        ranked = {
-            "makes_by_casualties": lambda: A.makes_by_casualties(units),
-            "top_ethnicity_by_body_style": lambda: A.top_ethnicity_by_body_style(units, persons),
-            "top_alcohol_zips": lambda: A.top_alcohol_zips(units, persons),
-            "top_speeding_makes": lambda: A.top_speeding_makes(units, tables.restrictions, tables.charges),
-        }
-        for name in REPORT_ORDER:
-            if name in answers:
-                df, line = answers[name]
-                write_lines(df, line(df).alias("line"), f"{out}/{name}")
-            else:
-                result = ranked[name]()
-                by_rank = result.orderBy(c("rank"), *[c(k).asc_nulls_last() for k in result.columns[:2]])
-                write_single_csv(by_rank, f"{out}/{name}")
+        units.count()
+        persons.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for future in [pool.submit(write, name) for name in REPORT_ORDER]:
+                future.result()
     finally:
         units.unpersist()
         persons.unpersist()
