@@ -8,6 +8,7 @@ from crashlens.operators.distinct import (
     count_rows,
     distinct_rows,
 )
+from crashlens.operators.joins import anti_join_null_safe, left_join_null_safe
 from crashlens.operators.lookup import is_small, join_lookup, materialize, sized_for_broadcast
 from crashlens.operators.ranking import (
     first_by,
@@ -18,6 +19,8 @@ from crashlens.operators.ranking import (
 )
 
 __all__ = [
+    "anti_join_null_safe",
+    "left_join_null_safe",
     "approx_distinct_count",
     "count_by",
     "count_distinct",

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import expressions as X
 from crashlens.operators import (
+    anti_join_null_safe,
     count_distinct,
     count_distinct_by,
     count_rows,
@@ -242,7 +243,7 @@ def insured_damaged_cars(units: DataFrame, damages: DataFrame) -> DataFrame:
     """
     cars = units.where(X.is_car() & X.known("fin_resp_type_id") & X.has_heavy_damage())
     damaged_crashes = damages.where(c("crash_id").isNotNull()).select("crash_id").distinct()
-    return cars.join(damaged_crashes, "crash_id", "left_anti")
+    return anti_join_null_safe(cars, damaged_crashes, ["crash_id"])
 
 
 def insured_damage_no_property(units: DataFrame, damages: DataFrame) -> DataFrame:

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import expressions as X
-from crashlens.operators import count_distinct_by, distinct_rows, join_lookup, with_rank
+from crashlens.operators import (
+    anti_join_null_safe,
+    count_distinct_by,
+    distinct_rows,
+    join_lookup,
+    left_join_null_safe,
+    with_rank,
+)
 from crashlens.plans.analyses import speeding_keys, top_vehicle_colors
 from crashlens.sources.tables import UNIT_KEY
 
@@ -69,9 +76,11 @@ def units_with_damages(units: DataFrame, damages: DataFrame) -> DataFrame:
 def _unit_person(units: DataFrame, persons: DataFrame, how: str) -> DataFrame:
     left = units.select(*UNIT_KEY, "veh_body_styl_id")
     right = persons.select(*UNIT_KEY, "prsn_nbr", "prsn_ethnicity_id")
-    return left.join(right, list(UNIT_KEY), how).select(
-        *UNIT_KEY, "veh_body_styl_id", "prsn_nbr", "prsn_ethnicity_id"
-    )
+    if how == "left":
+        joined = left_join_null_safe(left, right, UNIT_KEY)
+    else:
+        joined = left.join(right, list(UNIT_KEY), how)
+    return joined.select(*UNIT_KEY, "veh_body_styl_id", "prsn_nbr", "prsn_ethnicity_id")
 
 
 def unit_person_rows(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -87,9 +96,8 @@ def unit_person_left(units: DataFrame, persons: DataFrame) -> DataFrame:
 def units_without_damage_records(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Units whose crash has no damages row; a NULL crash id matches nothing and stays."""
     damaged = damages.where(c("crash_id").isNotNull()).select("crash_id").distinct()
-    return units.select("crash_id", "unit_nbr", "veh_body_styl_id", "fin_resp_type_id").join(
-        damaged, "crash_id", "left_anti"
-    )
+    rows = units.select("crash_id", "unit_nbr", "veh_body_styl_id", "fin_resp_type_id")
+    return anti_join_null_safe(rows, damaged, ["crash_id"])
 
 
 def units_in_top_colors(units: DataFrame, k: int = 10, lookup_units: DataFrame | None = None) -> DataFrame:
