@@ -160,6 +160,18 @@ def licensed_speeding_units(spark, data_dir):
     return A.licensed_speeding_units(_t(spark, data_dir, "restrictions"), _t(spark, data_dir, "charges"))
 
 
+def drug_positive_share_by_state(spark, data_dir):
+    return B.drug_positive_share_by_state(_t(spark, data_dir, "persons"))
+
+
+def crashes_by_unit_count(spark, data_dir):
+    return B.crashes_by_unit_count(_t(spark, data_dir, "units"))
+
+
+def killed_persons_by_age_band(spark, data_dir):
+    return B.killed_persons_by_age_band(_t(spark, data_dir, "persons"))
+
+
 def approx_fatal_crash_count(spark, data_dir):
     return B.approx_fatal_crash_count(_t(spark, data_dir, "persons"))
 

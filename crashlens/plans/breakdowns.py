@@ -112,18 +112,12 @@ def killed_persons_by_body_style(units: DataFrame, persons: DataFrame, severity:
 def alcohol_positive_share_by_state(
     persons: DataFrame, positive: str = "Positive", negative: str = "Negative"
 ) -> DataFrame:
-    """Share of drivers testing positive among those with a definite result, per driver licence state.
+    """Share of drivers testing positive for alcohol among those with a definite result, per driver licence state.
 
     Only the exact texts `positive` and `negative` count; states without either
     do not appear.
     """
-    result = c("prsn_alc_rslt_id")
-    tested = persons.where(result.isin(positive, negative))
-    counts = tested.groupBy(c("drvr_lic_state_id").alias("state")).agg(
-        F.count(F.when(result == positive, F.lit(1))).alias("positive_count"),
-        F.count(F.lit(1)).alias("tested_count"),
-    )
-    return counts.withColumn("positive_share", c("positive_count") / c("tested_count"))
+    return positive_result_share_by_state(persons, "prsn_alc_rslt_id", positive, negative)
 
 
 def unlicensed_driver_crashes(units: DataFrame, restrictions: DataFrame) -> DataFrame:
@@ -170,3 +164,66 @@ def approx_crashes_per_state(units: DataFrame) -> DataFrame:
     return units.groupBy(c("veh_lic_state_id").alias("state")).agg(
         approx_distinct_count("crash_id").alias("crash_count_estimate")
     )
+
+
+# ---------------------------------------------------------------------------
+# Further breakdowns: drug tests, pile-ups, ages of the killed
+# ---------------------------------------------------------------------------
+
+
+def positive_result_share_by_state(
+    persons: DataFrame, result_column: str, positive: str = "Positive", negative: str = "Negative"
+) -> DataFrame:
+    """Share of `positive` among `positive` and `negative` results of a test column, per licence state."""
+    result = c(result_column)
+    tested = persons.where(result.isin(positive, negative))
+    counts = tested.groupBy(c("drvr_lic_state_id").alias("state")).agg(
+        F.count(F.when(result == positive, F.lit(1))).alias("positive_count"),
+        F.count(F.lit(1)).alias("tested_count"),
+    )
+    return counts.withColumn("positive_share", c("positive_count") / c("tested_count"))
+
+
+def drug_positive_share_by_state(persons: DataFrame) -> DataFrame:
+    """Share of drivers testing positive for drugs among definite results, per driver licence state."""
+    return positive_result_share_by_state(persons, "prsn_drg_rslt_id")
+
+
+def crashes_by_unit_count(units: DataFrame) -> DataFrame:
+    """How many crashes involve 1, 2, 3, ... units: the pile-up distribution.
+
+    A crash's size is its number of distinct non-NULL unit numbers (raw or
+    de-duplicated units give the same); rows with a NULL crash id are left out.
+    Columns: unit_count, crash_count.
+    """
+    sizes = (
+        units.where(c("crash_id").isNotNull())
+        .select("crash_id", "unit_nbr")
+        .distinct()
+        .groupBy("crash_id")
+        .agg(F.count("unit_nbr").alias("unit_count"))
+    )
+    return sizes.groupBy("unit_count").agg(F.count(F.lit(1)).alias("crash_count"))
+
+
+# Lower bounds of the age bands, in years; the last band is open-ended.
+AGE_BAND_STARTS = (0, 16, 25, 35, 45, 55, 65)
+AGE_UNKNOWN = "unknown"
+
+
+def age_band(age: str = "prsn_age"):
+    """Age band of an age held as text: `0-15`, ..., `65+`; `unknown` unless plain digits."""
+    years = F.when(X.is_plain_whole_number(age), c(age).try_cast("int"))
+    band = F.when(years.isNull(), F.lit(AGE_UNKNOWN))
+    for low, high in zip(AGE_BAND_STARTS, AGE_BAND_STARTS[1:]):
+        band = band.when(years < high, F.lit(f"{low}-{high - 1}"))
+    return band.otherwise(F.lit(f"{AGE_BAND_STARTS[-1]}+"))
+
+
+def killed_persons_by_age_band(persons: DataFrame, severity: str = "KILLED") -> DataFrame:
+    """People killed per age band (copies kept), with the distinct crashes they died in."""
+    killed = persons.where(c("prsn_injry_sev_id") == severity).select(age_band().alias("age_band"), "crash_id")
+    per_crash = killed.groupBy("age_band", "crash_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_crash.groupBy("age_band").agg(
+        F.sum("n").cast("bigint").alias("killed_count"), F.count(F.lit(1)).alias("crash_count")
+    )
