@@ -116,6 +116,18 @@ def load_summary(tables: CrashTables) -> DataFrame:
     return out
 
 
+def shared_inputs(tables: CrashTables) -> tuple[DataFrame, DataFrame]:
+    """The inputs several analyses read, persisted in memory with spill to disk.
+
+    De-duplicated units and persons, each projected to the columns the
+    analyses read. Lost blocks are recomputed from their lineage. The caller
+    releases them with `unpersist()`.
+    """
+    units = distinct_units(tables.units).select(*REQUIRED_COLUMNS["units"])
+    persons = tables.persons.select(*REQUIRED_COLUMNS["persons"])
+    return units.persist(StorageLevel.MEMORY_AND_DISK), persons.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def crash_report(tables: CrashTables, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Run the eight standard analyses once and write each answer under `out_dir/<analysis>`.
 
@@ -130,8 +142,7 @@ def crash_report(tables: CrashTables, out_dir: str, parallelism: int = 4) -> Dat
     """
     spark = tables.units.sparkSession
     out = out_dir.rstrip("/")
-    units = distinct_units(tables.units).select(*REQUIRED_COLUMNS["units"]).persist(StorageLevel.MEMORY_AND_DISK)
-    persons = tables.persons.select(*REQUIRED_COLUMNS["persons"]).persist(StorageLevel.MEMORY_AND_DISK)
+    units, persons = shared_inputs(tables)
     lines = {
         "fatal_crashes_by_gender": (lambda: A.fatal_crashes_by_gender(persons), fatal_line),
         "units_by_body_style": (lambda: A.units_by_body_style(units), body_style_line),
@@ -189,5 +200,6 @@ __all__ = [
     "crash_report",
     "load_summary",
     "report_counts",
+    "shared_inputs",
     "write_answer_lines",
 ]
