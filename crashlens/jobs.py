@@ -24,7 +24,7 @@ from crashlens.plans import rows as W
 from crashlens.plans import summaries as S
 from crashlens.sources.csv import read_text_csv, write_single_csv
 from crashlens.sources.folders import fresh_folder
-from crashlens.sources.tables import TABLE_NAMES, load_tables, read_table
+from crashlens.sources.tables import TABLE_NAMES, load_extract, load_tables, read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -303,6 +303,11 @@ def crash_report(spark, data_dir, out_dir: str | None = None):
     return R.crash_report(load_tables(spark, data_dir), out)
 
 
+def crash_report_from_extract(spark, extract_dir: str, out_dir: str):
+    """The report over a CSV extract delivery (`Units_use.csv`, `Primary_Person_use.csv`, ...)."""
+    return R.crash_report(load_extract(spark, extract_dir), out_dir)
+
+
 # --- streaming -----------------------------------------------------------------
 # `data_dir` is the landing folder: table files are picked up by name
 # (`units*.parquet`, ...), so each job consumes whatever has arrived there.

@@ -65,6 +65,15 @@ TABLE_SCHEMAS = {
     "charges": "crash_id BIGINT, unit_nbr INT, prsn_nbr INT, charge STRING, citation_nbr STRING",
 }
 
+# File names of the five tables in a CSV extract delivery.
+EXTRACT_FILES = {
+    "units": "Units_use.csv",
+    "persons": "Primary_Person_use.csv",
+    "damages": "Damages_use.csv",
+    "restrictions": "Restrict_use.csv",
+    "charges": "Charges_use.csv",
+}
+
 UNIT_KEY = ("crash_id", "unit_nbr")
 CRASH_KEY = ("crash_id",)
 
@@ -138,6 +147,23 @@ def load_tables(
     return CrashTables(**{name: read_table(spark, folder, name, fmt, partitions) for name in TABLE_NAMES})
 
 
+def load_extract(spark: SparkSession, folder: str, partitions: int | None = None) -> CrashTables:
+    """Read a CSV extract delivery: the five files of `EXTRACT_FILES` in `folder`.
+
+    Every column is nullable text bound by header name (headers in any case,
+    any order, extra columns allowed); each table is checked for the columns
+    the analyses read.
+    """
+    from crashlens.sources.csv import read_text_csv
+
+    tables = {}
+    for name in TABLE_NAMES:
+        df = normalize_columns(read_text_csv(spark, f"{folder.rstrip('/')}/{EXTRACT_FILES[name]}"))
+        df = check_columns(name, df)
+        tables[name] = df.repartition(partitions) if partitions else df
+    return CrashTables(**tables)
+
+
 def column_names(table: str) -> list[str]:
     """The declared column names of a crash table, in delivery order."""
     return [part.strip().split(" ")[0] for part in TABLE_SCHEMAS[table].split(",")]

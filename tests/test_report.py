@@ -67,3 +67,23 @@ def test_refresh_report_takes_new_files_once(spark, scratch_dir):
     assert first["top_speeding_makes"] == 2
     fatal = [r.line for r in read_lines(spark, f"{out}/fatal_crashes_by_gender").collect()]
     assert fatal == ["Crashes in which a MALE person was KILLED: 1"]
+
+
+def test_report_from_csv_extract_with_upper_case_headers(spark, scratch_dir):
+    from crashlens import jobs
+    from crashlens.sources import EXTRACT_FILES
+    from crashlens.sources.csv import write_single_csv
+
+    root = Path(scratch_dir)
+    extract = root / "extract"
+    for name, df in crash_tables(spark).items():
+        upper = df.select(*[df[c].cast("string").alias(c.upper()) for c in reversed(df.columns)])
+        write_single_csv(upper, str(root / "staging" / name))
+        part = next(p for p in (root / "staging" / name).iterdir() if p.name.endswith(".csv"))
+        extract.mkdir(parents=True, exist_ok=True)
+        (extract / EXTRACT_FILES[name]).write_bytes(part.read_bytes())
+    out = root / "report"
+    counts = {r.analysis: r.row_count for r in jobs.crash_report_from_extract(spark, str(extract), str(out)).collect()}
+    assert counts["top_speeding_makes"] == 2 and counts["top_alcohol_zips"] == 3
+    zips = {r.zip for r in read_text_csv(spark, str(out / "top_alcohol_zips")).collect()}
+    assert zips == {"75002", "01001", "75004"}
