@@ -3,7 +3,7 @@
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_definition(name: str) -> str:
     """The SQL statement, kept beside the plans, that defines the result of query `name`.
 
     Each statement reads the crash tables as views of the same names and is
@@ -13,7 +13,7 @@ def reference_sql(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the queries that have a reference SQL statement."""
+def sql_definition_names() -> list[str]:
+    """Names of the queries that have an SQL definition."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))

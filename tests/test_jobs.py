@@ -1,4 +1,4 @@
-"""Jobs without a reference SQL statement: estimates, sinks and loading, on the generated tables."""
+"""Jobs without an SQL definition: estimates, sinks and loading, on the generated tables."""
 
 from __future__ import annotations
 
