@@ -116,44 +116,57 @@ def load_summary(tables: CrashTables) -> DataFrame:
     return out
 
 
-def shared_inputs(tables: CrashTables) -> tuple[DataFrame, DataFrame]:
+def shared_inputs(tables: CrashTables, units_are_distinct: bool = False) -> tuple[DataFrame, DataFrame]:
     """The inputs several analyses read, persisted in memory with spill to disk.
 
     De-duplicated units and persons, each projected to the columns the
-    analyses read. Lost blocks are recomputed from their lineage. The caller
-    releases them with `unpersist()`.
+    analyses read. `units_are_distinct` skips the de-duplication for a units
+    table known to hold no exact copies. Lost blocks are recomputed from their
+    lineage. The caller releases them with `unpersist()`.
     """
-    units = distinct_units(tables.units).select(*REQUIRED_COLUMNS["units"])
+    distinct = tables.units if units_are_distinct else distinct_units(tables.units)
+    units = distinct.select(*REQUIRED_COLUMNS["units"])
     persons = tables.persons.select(*REQUIRED_COLUMNS["persons"])
     return units.persist(StorageLevel.MEMORY_AND_DISK), persons.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def crash_report(tables: CrashTables, out_dir: str, parallelism: int = 4) -> DataFrame:
+def crash_report(
+    tables: CrashTables, out_dir: str, parallelism: int = 8, units_are_distinct: bool = False
+) -> DataFrame:
     """Run the eight standard analyses once and write each answer under `out_dir/<analysis>`.
 
     Units are de-duplicated once, projected to the columns the analyses read
-    and persisted, as are persons; both are materialised before any analysis
-    starts and released when the report is done. The eight analyses are then
-    submitted as concurrent Spark jobs (`parallelism` at a time), so stages
-    with few tasks, such as final ranks, do not leave the cluster idle. Any
-    failure is raised after the running jobs finish. Returns one row per
-    analysis: its name and the number of result rows written, read back from
-    the outputs.
+    and persisted, as are persons; both are released when the report is done.
+    Analyses that count or sum unit rows read the de-duplicated units; those
+    that only use distinct projections of units (top state, insured damage,
+    speeding makes) read the raw table, which gives the same answer without
+    waiting for the de-duplication. The eight analyses are submitted as
+    concurrent Spark jobs (`parallelism` at a time): the scheduler fills idle
+    slots with tasks of other jobs, and a cached partition is computed once
+    while other jobs wait for it. Any failure is raised after the running jobs
+    finish. `units_are_distinct` declares that `tables.units` holds no exact
+    copies (as a de-duplicating ingest guarantees), which skips the widest
+    shuffle. Returns one row per analysis: its name and the number of result
+    rows written, read back from the outputs.
     """
     spark = tables.units.sparkSession
     out = out_dir.rstrip("/")
-    units, persons = shared_inputs(tables)
+    units, persons = shared_inputs(tables, units_are_distinct)
+    raw_units = tables.units
     lines = {
         "fatal_crashes_by_gender": (lambda: A.fatal_crashes_by_gender(persons), fatal_line),
         "units_by_body_style": (lambda: A.units_by_body_style(units), body_style_line),
-        "top_state_by_gender": (lambda: A.top_state_by_gender(units, persons), state_line),
-        "insured_damage_no_property": (lambda: A.insured_damage_no_property(units, tables.damages), insured_damage_line),
+        "top_state_by_gender": (lambda: A.top_state_by_gender(raw_units, persons), state_line),
+        "insured_damage_no_property": (
+            lambda: A.insured_damage_no_property(raw_units, tables.damages),
+            insured_damage_line,
+        ),
     }
     ranked = {
         "makes_by_casualties": lambda: A.makes_by_casualties(units),
         "top_ethnicity_by_body_style": lambda: A.top_ethnicity_by_body_style(units, persons),
         "top_alcohol_zips": lambda: A.top_alcohol_zips(units, persons),
-        "top_speeding_makes": lambda: A.top_speeding_makes(units, tables.restrictions, tables.charges),
+        "top_speeding_makes": lambda: A.top_speeding_makes(raw_units, tables.restrictions, tables.charges),
     }
 
     def write(name: str) -> None:
@@ -167,8 +180,6 @@ def crash_report(tables: CrashTables, out_dir: str, parallelism: int = 4) -> Dat
             write_single_csv(by_rank, f"{out}/{name}")
 
     try:
-        units.count()
-        persons.count()
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for future in [pool.submit(write, name) for name in REPORT_ORDER]:
                 future.result()
