@@ -8,6 +8,7 @@ from crashlens.plans import report as R
 from crashlens.plans.rows import distinct_units
 from crashlens.sources import load_tables, read_lines, read_text_csv
 from crashlens.streaming import refresh_crash_report
+from tests.conftest import as_bag
 from tests.fixtures import crash_tables
 
 
@@ -87,3 +88,16 @@ def test_report_from_csv_extract_with_upper_case_headers(spark, scratch_dir):
     assert counts["top_speeding_makes"] == 2 and counts["top_alcohol_zips"] == 3
     zips = {r.zip for r in read_text_csv(spark, str(out / "top_alcohol_zips")).collect()}
     assert zips == {"75002", "01001", "75004"}
+
+
+def test_refresh_writes_the_same_answers_as_the_batch_report(spark, scratch_dir):
+    root = Path(scratch_dir)
+    data = _stage(spark, root / "data", units=crash_tables(spark).units.collect() * 2)
+    batch, refreshed = root / "batch", root / "refreshed"
+    R.crash_report(load_tables(spark, data), str(batch)).collect()
+    refresh_crash_report(spark, data, str(root / "store"), str(refreshed)).collect()
+    for name in R.REPORT_ORDER:
+        read = read_lines if name in R.ANSWER_NAMES else read_text_csv
+        assert as_bag(read(spark, str(batch / name)).collect()) == as_bag(
+            read(spark, str(refreshed / name)).collect()
+        ), name
