@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from crashlens.plans import analyses as A
 from crashlens.plans.rows import distinct_units
 from crashlens.sources.csv import read_text_csv, write_single_csv
-from crashlens.sources.tables import REQUIRED_COLUMNS, TABLE_NAMES, CrashTables
+from crashlens.sources.tables import REQUIRED_COLUMNS, CrashTables
 from crashlens.sources.text import read_lines, write_lines
 
 c = F.col
@@ -205,7 +205,6 @@ def report_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 __all__ = [
     "ANSWER_NAMES",
     "REPORT_ORDER",
-    "TABLE_NAMES",
     "TABLE_RESULT_NAMES",
     "answer_lines",
     "crash_report",
