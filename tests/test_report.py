@@ -101,3 +101,13 @@ def test_refresh_writes_the_same_answers_as_the_batch_report(spark, scratch_dir)
         assert as_bag(read(spark, str(batch / name)).collect()) == as_bag(
             read(spark, str(refreshed / name)).collect()
         ), name
+
+
+def test_command_line_report(spark, scratch_dir, capsys):
+    from crashlens.__main__ import main
+
+    root = Path(scratch_dir)
+    data = _stage(spark, root / "data")
+    assert main(["report", "--input", data, "--output", str(root / "out")]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed["top_speeding_makes"] == "2" and len(printed) == 8
