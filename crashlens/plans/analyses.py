@@ -196,7 +196,7 @@ def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFra
 
 
 def alcohol_positive_zip_counts(units: DataFrame, persons: DataFrame, result: str = "Positive") -> DataFrame:
-    """Per driver ZIP, joined rows of alcohol-positive persons and crashed cars, ranked.
+    """Per driver ZIP, joined rows of alcohol-positive persons and crashed cars.
 
     Persons rows with `prsn_alc_rslt_id` exactly `result` and a ZIP, copies
     kept, joined on the unit key to de-duplicated units whose body style
@@ -340,8 +340,11 @@ def top_speeding_makes(
     """Makes of cars with licensed, speeding drivers, among top colours and states; top `k`.
 
     The colour and state lists are computed over all units in one pass,
-    materialised once, and broadcast to the car rows only when proven small. Raw or de-duplicated units give the
-    same result, since only distinct (unit key, make) pairs are counted.
+    materialised once, and broadcast to the car rows only when proven small.
+    Raw or de-duplicated units give the same result, since only distinct
+    (unit key, make) pairs are counted. The semi join with the eligible keys
+    shuffles the car rows once by unit key; the distinct (unit key, make)
+    pairs reuse that partitioning.
     """
     lookups = materialize(top_values_by_units(units, {"veh_color_id": top_colors, "veh_lic_state_id": top_states}))
     broadcast = is_small(lookups)
