@@ -27,11 +27,16 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--input", required=True, help="folder holding the five crash tables")
     report.add_argument("--output", required=True, help="folder to write one sub-folder per analysis into")
     report.add_argument("--csv-extract", action="store_true", help="read a CSV extract delivery")
+    report.add_argument(
+        "--reliable",
+        action="store_true",
+        help="checkpoint the shared inputs to spark.checkpoint.dir instead of caching them",
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("crashlens-report").getOrCreate()
     tables = load_extract(spark, args.input) if args.csv_extract else load_tables(spark, args.input)
-    for row in crash_report(tables, args.output).collect():
+    for row in crash_report(tables, args.output, reliable=args.reliable).collect():
         print(f"{row.analysis}\t{row.row_count}")
     return 0
 

@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators import materialize
 from crashlens.plans import analyses as A
 from crashlens.plans.rows import distinct_units
 from crashlens.sources.csv import read_text_csv, write_single_csv
@@ -116,22 +117,34 @@ def load_summary(tables: CrashTables) -> DataFrame:
     return out
 
 
-def shared_inputs(tables: CrashTables, units_are_distinct: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The inputs several analyses read, persisted in memory with spill to disk.
+def shared_inputs(
+    tables: CrashTables, units_are_distinct: bool = False, reliable: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The inputs several analyses read: de-duplicated units and persons.
 
-    De-duplicated units and persons, each projected to the columns the
-    analyses read. `units_are_distinct` skips the de-duplication for a units
-    table known to hold no exact copies. Lost blocks are recomputed from their
-    lineage. The caller releases them with `unpersist()`.
+    Each is projected to the columns the analyses read. By default both are
+    persisted in memory with spill to disk; blocks lost with an executor are
+    recomputed from their lineage, and the caller releases them with
+    `unpersist()`. With `reliable=True` they are instead written once to the
+    session's shared checkpoint folder, which cuts the lineage: losing an
+    executor then costs a re-read, never a repeat of the de-duplication.
+    `units_are_distinct` skips the de-duplication for a units table known to
+    hold no exact copies.
     """
     distinct = tables.units if units_are_distinct else distinct_units(tables.units)
     units = distinct.select(*REQUIRED_COLUMNS["units"])
     persons = tables.persons.select(*REQUIRED_COLUMNS["persons"])
+    if reliable:
+        return materialize(units), materialize(persons)
     return units.persist(StorageLevel.MEMORY_AND_DISK), persons.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def crash_report(
-    tables: CrashTables, out_dir: str, parallelism: int = 8, units_are_distinct: bool = False
+    tables: CrashTables,
+    out_dir: str,
+    parallelism: int = 8,
+    units_are_distinct: bool = False,
+    reliable: bool = False,
 ) -> DataFrame:
     """Run the eight standard analyses once and write each answer under `out_dir/<analysis>`.
 
@@ -146,12 +159,13 @@ def crash_report(
     while other jobs wait for it. Any failure is raised after the running jobs
     finish. `units_are_distinct` declares that `tables.units` holds no exact
     copies (as a de-duplicating ingest guarantees), which skips the widest
-    shuffle. Returns one row per analysis: its name and the number of result
-    rows written, read back from the outputs.
+    shuffle. `reliable` checkpoints the shared inputs instead of caching them
+    (see `shared_inputs`). Returns one row per analysis: its name and the
+    number of result rows written, read back from the outputs.
     """
     spark = tables.units.sparkSession
     out = out_dir.rstrip("/")
-    units, persons = shared_inputs(tables, units_are_distinct)
+    units, persons = shared_inputs(tables, units_are_distinct, reliable)
     raw_units = tables.units
     lines = {
         "fatal_crashes_by_gender": (lambda: A.fatal_crashes_by_gender(persons), fatal_line),

@@ -111,3 +111,14 @@ def test_command_line_report(spark, scratch_dir, capsys):
     assert main(["report", "--input", data, "--output", str(root / "out")]) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert printed["top_speeding_makes"] == "2" and len(printed) == 8
+
+
+def test_reliable_inputs_give_the_same_report(spark, scratch_dir):
+    root = Path(scratch_dir)
+    data = _stage(spark, root / "data")
+    cached, reliable = root / "cached", root / "reliable"
+    R.crash_report(load_tables(spark, data), str(cached)).collect()
+    R.crash_report(load_tables(spark, data), str(reliable), reliable=True).collect()
+    for name in R.REPORT_ORDER:
+        read = read_lines if name in R.ANSWER_NAMES else read_text_csv
+        assert as_bag(read(spark, str(cached / name)).collect()) == as_bag(read(spark, str(reliable / name)).collect())
