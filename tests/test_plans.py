@@ -28,6 +28,7 @@ LAZY_JOBS = [
         "unit_stream_dedup",
         "fatal_crash_stream_count",
         "crash_report_incremental",
+        "crash_report_from_extract",
     }
 ]
 
