@@ -128,6 +128,10 @@ def female_crashes_by_state(spark, data_dir):
     return A.female_crashes_by_state(_t(spark, data_dir, "units"), _t(spark, data_dir, "persons"))
 
 
+def approx_top_alcohol_zips(spark, data_dir):
+    return A.approx_top_alcohol_zips(_units(spark, data_dir), _t(spark, data_dir, "persons"))
+
+
 def alcohol_positive_zip_counts(spark, data_dir):
     return A.alcohol_positive_zip_ranking(_units(spark, data_dir), _t(spark, data_dir, "persons"))
 

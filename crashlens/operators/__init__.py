@@ -1,6 +1,6 @@
 """Schema-independent building blocks of the analyses."""
 
-from crashlens.operators.approx import approx_distinct_count
+from crashlens.operators.approx import approx_distinct_count, approx_heavy_hitters
 from crashlens.operators.distinct import (
     count_by,
     count_distinct,
@@ -22,6 +22,7 @@ __all__ = [
     "anti_join_null_safe",
     "left_join_null_safe",
     "approx_distinct_count",
+    "approx_heavy_hitters",
     "count_by",
     "count_distinct",
     "count_distinct_by",

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from crashlens.functions import expressions as X
 from crashlens.operators import (
     anti_join_null_safe,
+    approx_heavy_hitters,
     count_distinct,
     count_distinct_by,
     count_rows,
@@ -203,6 +204,13 @@ def alcohol_positive_zip_counts(units: DataFrame, persons: DataFrame, result: st
     contains `CAR`. A person matching two unit rows counts twice. Computed from
     both sides aggregated per unit key.
     """
+    return _alcohol_involvements(units, persons, result).groupBy("zip").agg(
+        F.sum("weight").cast("bigint").alias("involvement_count")
+    )
+
+
+def _alcohol_involvements(units: DataFrame, persons: DataFrame, result: str = "Positive") -> DataFrame:
+    """(zip, weight) per unit key: the joined rows of alcohol-positive persons and crashed cars."""
     person_side = (
         _non_null_key(persons.where((c("prsn_alc_rslt_id") == result) & c("drvr_zip").isNotNull()))
         .groupBy(*UNIT_KEY, c("drvr_zip").alias("zip"))
@@ -214,8 +222,7 @@ def alcohol_positive_zip_counts(units: DataFrame, persons: DataFrame, result: st
         .agg(F.count(F.lit(1)).alias("n_units"))
     )
     joined = person_side.join(car_side, list(UNIT_KEY), "inner")
-    counts = joined.groupBy("zip").agg(F.sum(c("n_persons") * c("n_units")).cast("bigint").alias("involvement_count"))
-    return counts
+    return joined.select("zip", (c("n_persons") * c("n_units")).alias("weight"))
 
 
 def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
@@ -223,6 +230,24 @@ def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFr
     return top_k_with_ties(alcohol_positive_zip_counts(units, persons), "involvement_count", k)
 
 
+def approx_top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5, counters: int = 1000) -> DataFrame:
+    """The `k` driver ZIPs most often linked to alcohol-positive drivers in crashed cars, approximately.
+
+    For very large inputs: the joined involvements are summarised per
+    partition, keeping each partition's `counters` heaviest ZIPs, so no
+    shuffle of every ZIP's exact count takes place. Columns: zip,
+    involvement_estimate (a lower bound of the exact count), involvement_upper
+    (an upper bound) and rank by the estimate, ties kept at the cut. Both
+    bounds equal the exact count when no partition sees more than `counters`
+    distinct ZIPs.
+    """
+    weights = _alcohol_involvements(units, persons)
+    totals = approx_heavy_hitters(weights, "zip", "weight", counters).select(
+        "zip", c("estimate").alias("involvement_estimate"), c("upper_bound").alias("involvement_upper")
+    )
+    return top_k_with_ties(totals, "involvement_estimate", k)
+
+
 def alcohol_positive_zip_ranking(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Every driver ZIP ranked by alcohol-positive drivers in crashed cars."""
     return with_rank(alcohol_positive_zip_counts(units, persons), "involvement_count")

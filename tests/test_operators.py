@@ -79,3 +79,18 @@ def test_approx_distinct_count_within_bound(spark):
     assert small.agg(approx_distinct_count("k").alias("e")).collect()[0].e == 3.0
     empty = spark.createDataFrame([], "k bigint")
     assert empty.agg(approx_distinct_count("k").alias("e")).collect()[0].e == 0.0
+
+
+def test_heavy_hitters_bound_the_exact_totals(spark):
+    from crashlens.operators import approx_heavy_hitters
+
+    # Made-up weighted keys spread over several partitions: a few heavy keys and a long tail.
+    rows = [(f"k{i % 40}", 1 + (i % 3)) for i in range(2000)] + [("heavy", 5)] * 300
+    df = spark.createDataFrame(rows, "key string, w bigint").repartition(6)
+    exact = {r.key: r.t for r in df.groupBy("key").agg(F.sum("w").alias("t")).collect()}
+    tight = {r.key: (r.estimate, r.upper_bound) for r in approx_heavy_hitters(df, "key", "w", counters=5).collect()}
+    assert "heavy" in tight
+    for key, (low, high) in tight.items():
+        assert low <= exact[key] <= high
+    full = {r.key: (r.estimate, r.upper_bound) for r in approx_heavy_hitters(df, "key", "w", counters=100).collect()}
+    assert full == {k: (v, v) for k, v in exact.items()}
