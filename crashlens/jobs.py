@@ -298,7 +298,9 @@ def analysis_csv_sink(spark, data_dir, out_dir: str | None = None):
 
 def answer_text_sink(spark, data_dir, out_dir: str | None = None):
     out = out_dir or fresh_folder(spark, "answers-text")
-    lines = R.answer_lines(_units(spark, data_dir), _t(spark, data_dir, "persons"), _t(spark, data_dir, "damages"))
+    raw = _t(spark, data_dir, "units")
+    persons, damages = _t(spark, data_dir, "persons"), _t(spark, data_dir, "damages")
+    lines = R.answer_lines(W.distinct_units(raw), persons, damages, raw_units=raw)
     return R.write_answer_lines(lines, out)
 
 

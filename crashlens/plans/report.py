@@ -76,17 +76,22 @@ def insured_damage_line(df: DataFrame) -> Column:
     )
 
 
-def answer_lines(units: DataFrame, persons: DataFrame, damages: DataFrame) -> DataFrame:
+def answer_lines(
+    units: DataFrame, persons: DataFrame, damages: DataFrame, raw_units: DataFrame | None = None
+) -> DataFrame:
     """The four one-row answers as four sentences, each holding the answer's values.
 
     When no crash qualifies for the top state, its sentence says so and holds
-    no count. `units` is de-duplicated.
+    no count. `units` is de-duplicated; the top state and the insured-damage
+    count only use distinct projections of units, so they read `raw_units`
+    when given and skip the full-row de-duplication.
     """
     spark = units.sparkSession
+    projections = units if raw_units is None else raw_units
     fatal = A.fatal_crashes_by_gender(persons)
     styles = A.units_by_body_style(units)
-    state = A.top_state_by_gender(units, persons)
-    insured = A.insured_damage_no_property(units, damages)
+    state = A.top_state_by_gender(projections, persons)
+    insured = A.insured_damage_no_property(projections, damages)
     state_or_none = spark.range(1).join(state, how="left")
     state_text = F.when(
         c("crash_count").isNull(), F.lit("No crash involves a FEMALE person, so no state leads")
