@@ -122,3 +122,15 @@ def test_reliable_inputs_give_the_same_report(spark, scratch_dir):
     for name in R.REPORT_ORDER:
         read = read_lines if name in R.ANSWER_NAMES else read_text_csv
         assert as_bag(read(spark, str(cached / name)).collect()) == as_bag(read(spark, str(reliable / name)).collect())
+
+
+def test_rerun_replaces_a_broken_output_folder(spark, scratch_dir):
+    root = Path(scratch_dir)
+    data = _stage(spark, root / "data")
+    out = root / "report"
+    first = {r.analysis: r.row_count for r in R.crash_report(load_tables(spark, data), str(out)).collect()}
+    # Leave a stray part file behind, as a run stopped while writing could.
+    (out / "top_alcohol_zips" / "part-99999-stray.csv").write_text("zip,involvement_count,rank\n99999,1,1\n")
+    again = {r.analysis: r.row_count for r in R.crash_report(load_tables(spark, data), str(out)).collect()}
+    assert again == first
+    assert not (out / "top_alcohol_zips" / "part-99999-stray.csv").exists()
