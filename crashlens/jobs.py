@@ -39,43 +39,43 @@ def _units(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the eight standard analyses and their lookups --------------------------
 
 
-def fatal_crashes_by_gender(spark, data_dir):
+def fatal_crashes_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.fatal_crashes_by_gender(_t(spark, data_dir, "persons"))
 
 
-def units_by_body_style(spark, data_dir):
+def units_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.units_by_body_style(_units(spark, data_dir))
 
 
-def top_state_by_gender(spark, data_dir):
+def top_state_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_state_by_gender(_t(spark, data_dir, "units"), _t(spark, data_dir, "persons"))
 
 
-def makes_by_casualties(spark, data_dir):
+def makes_by_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.makes_by_casualties(_units(spark, data_dir))
 
 
-def top_ethnicity_by_body_style(spark, data_dir):
+def top_ethnicity_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_ethnicity_by_body_style(_units(spark, data_dir), _t(spark, data_dir, "persons"))
 
 
-def top_alcohol_zips(spark, data_dir):
+def top_alcohol_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_alcohol_zips(_units(spark, data_dir), _t(spark, data_dir, "persons"))
 
 
-def insured_damage_no_property(spark, data_dir):
+def insured_damage_no_property(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.insured_damage_no_property(_t(spark, data_dir, "units"), _t(spark, data_dir, "damages"))
 
 
-def top_licence_states(spark, data_dir):
+def top_licence_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_licence_states(_t(spark, data_dir, "units"))
 
 
-def top_vehicle_colors(spark, data_dir):
+def top_vehicle_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_vehicle_colors(_t(spark, data_dir, "units"))
 
 
-def top_speeding_makes(spark, data_dir):
+def top_speeding_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_speeding_makes(
         _t(spark, data_dir, "units"), _t(spark, data_dir, "restrictions"), _t(spark, data_dir, "charges")
     )
@@ -84,158 +84,158 @@ def top_speeding_makes(spark, data_dir):
 # --- breakdowns ---------------------------------------------------------------
 
 
-def crash_count(spark, data_dir):
+def crash_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.crash_count(_t(spark, data_dir, "units"))
 
 
-def make_unit_counts(spark, data_dir):
+def make_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.make_unit_counts(_units(spark, data_dir))
 
 
-def top_makes_with_ties(spark, data_dir):
+def top_makes_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.top_makes_with_ties(_units(spark, data_dir))
 
 
-def body_style_unit_counts(spark, data_dir):
+def body_style_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.body_style_unit_counts(_units(spark, data_dir))
 
 
-def make_rank_within_body_style(spark, data_dir):
+def make_rank_within_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.make_rank_within_body_style(_units(spark, data_dir))
 
 
-def top_make_per_body_style(spark, data_dir):
+def top_make_per_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.top_make_per_body_style(_units(spark, data_dir))
 
 
-def ethnicity_counts_by_gender(spark, data_dir):
+def ethnicity_counts_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.ethnicity_counts_by_gender(_t(spark, data_dir, "persons"))
 
 
-def crashes_by_severity_and_gender(spark, data_dir):
+def crashes_by_severity_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.crashes_by_severity_and_gender(_t(spark, data_dir, "persons"))
 
 
-def casualties_per_make(spark, data_dir):
+def casualties_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.casualties_per_make(_units(spark, data_dir))
 
 
-def casualties_by_make_ranked(spark, data_dir):
+def casualties_by_make_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.casualties_by_make_ranked(_units(spark, data_dir))
 
 
-def female_crashes_by_state(spark, data_dir):
+def female_crashes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.female_crashes_by_state(_t(spark, data_dir, "units"), _t(spark, data_dir, "persons"))
 
 
-def approx_top_alcohol_zips(spark, data_dir):
+def approx_top_alcohol_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_top_alcohol_zips(_units(spark, data_dir), _t(spark, data_dir, "persons"))
 
 
-def alcohol_positive_zip_counts(spark, data_dir):
+def alcohol_positive_zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.alcohol_positive_zip_ranking(_units(spark, data_dir), _t(spark, data_dir, "persons"))
 
 
-def insured_damage_crashes_by_state(spark, data_dir):
+def insured_damage_crashes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.insured_damage_crashes_by_state(_t(spark, data_dir, "units"), _t(spark, data_dir, "damages"))
 
 
-def killed_persons_by_body_style(spark, data_dir):
+def killed_persons_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.killed_persons_by_body_style(_units(spark, data_dir), _t(spark, data_dir, "persons"))
 
 
-def alcohol_positive_share_by_state(spark, data_dir):
+def alcohol_positive_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.alcohol_positive_share_by_state(_t(spark, data_dir, "persons"))
 
 
-def unlicensed_driver_crashes(spark, data_dir):
+def unlicensed_driver_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.unlicensed_driver_crashes(_t(spark, data_dir, "units"), _t(spark, data_dir, "restrictions"))
 
 
-def speeding_units_by_state(spark, data_dir):
+def speeding_units_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.speeding_units_by_state(_t(spark, data_dir, "units"), _t(spark, data_dir, "charges"))
 
 
-def restriction_value_counts(spark, data_dir):
+def restriction_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.restriction_value_counts(_t(spark, data_dir, "restrictions"))
 
 
-def licensed_speeding_units(spark, data_dir):
+def licensed_speeding_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.licensed_speeding_units(_t(spark, data_dir, "restrictions"), _t(spark, data_dir, "charges"))
 
 
-def drug_positive_share_by_state(spark, data_dir):
+def drug_positive_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.drug_positive_share_by_state(_t(spark, data_dir, "persons"))
 
 
-def crashes_by_unit_count(spark, data_dir):
+def crashes_by_unit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.crashes_by_unit_count(_t(spark, data_dir, "units"))
 
 
-def killed_persons_by_age_band(spark, data_dir):
+def killed_persons_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.killed_persons_by_age_band(_t(spark, data_dir, "persons"))
 
 
-def approx_fatal_crash_count(spark, data_dir):
+def approx_fatal_crash_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.approx_fatal_crash_count(_t(spark, data_dir, "persons"))
 
 
-def approx_crashes_per_state(spark, data_dir):
+def approx_crashes_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.approx_crashes_per_state(_t(spark, data_dir, "units"))
 
 
 # --- row-level views ----------------------------------------------------------
 
 
-def distinct_units(spark, data_dir):
+def distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return _units(spark, data_dir)
 
 
-def charge_speed_flags(spark, data_dir):
+def charge_speed_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.charge_speed_flags(_t(spark, data_dir, "charges"))
 
 
-def damage_scale_digits(spark, data_dir):
+def damage_scale_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.damage_scale_digits(_units(spark, data_dir))
 
 
-def unit_casualties(spark, data_dir):
+def unit_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.unit_casualties(_units(spark, data_dir))
 
 
-def units_with_damages(spark, data_dir):
+def units_with_damages(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.units_with_damages(_units(spark, data_dir), _t(spark, data_dir, "damages"))
 
 
-def unit_person_rows(spark, data_dir):
+def unit_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.unit_person_rows(_units(spark, data_dir), _t(spark, data_dir, "persons"))
 
 
-def unit_person_left(spark, data_dir):
+def unit_person_left(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.unit_person_left(_units(spark, data_dir), _t(spark, data_dir, "persons"))
 
 
-def units_without_damage_records(spark, data_dir):
+def units_without_damage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.units_without_damage_records(_units(spark, data_dir), _t(spark, data_dir, "damages"))
 
 
-def units_in_top_colors(spark, data_dir):
+def units_in_top_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _t(spark, data_dir, "units")
     return W.units_in_top_colors(W.distinct_units(raw), lookup_units=raw)
 
 
-def speeding_units(spark, data_dir):
+def speeding_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.speeding_units(_units(spark, data_dir), _t(spark, data_dir, "charges"))
 
 
-def distinct_crash_states(spark, data_dir):
+def distinct_crash_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.distinct_crash_states(_t(spark, data_dir, "units"))
 
 
 # --- summaries ----------------------------------------------------------------
 
 
-def unit_profile(spark, data_dir):
+def unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.unit_profile(
         _units(spark, data_dir),
         _t(spark, data_dir, "persons"),
@@ -244,7 +244,7 @@ def unit_profile(spark, data_dir):
     )
 
 
-def crash_summary(spark, data_dir):
+def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.crash_summary(
         _units(spark, data_dir),
         _t(spark, data_dir, "persons"),
@@ -256,29 +256,29 @@ def crash_summary(spark, data_dir):
 # --- data quality -------------------------------------------------------------
 
 
-def column_null_profile(spark, data_dir):
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.column_null_profile({name: _t(spark, data_dir, name) for name in TABLE_NAMES})
 
 
-def duplicate_profile(spark, data_dir):
+def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_profile({name: _t(spark, data_dir, name) for name in TABLE_NAMES})
 
 
-def orphan_child_rows(spark, data_dir):
+def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     children = {name: _t(spark, data_dir, name) for name in ("persons", "restrictions", "charges", "damages")}
     return Q.orphan_child_rows(_t(spark, data_dir, "units"), children)
 
 
-def unit_key_conflicts(spark, data_dir):
+def unit_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.unit_key_conflicts(_units(spark, data_dir))
 
 
-def driver_zip_validation(spark, data_dir, out_dir: str | None = None):
+def driver_zip_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_folder(spark, "zip-quarantine")
     return Q.driver_zip_validation(_t(spark, data_dir, "persons"), out)
 
 
-def invalid_count_quarantine(spark, data_dir, out_dir: str | None = None):
+def invalid_count_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = (out_dir or fresh_folder(spark, "count-quarantine")).rstrip("/")
     return Q.invalid_count_quarantine(_units(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
 
@@ -286,17 +286,17 @@ def invalid_count_quarantine(spark, data_dir, out_dir: str | None = None):
 # --- loading, sinks and the report ---------------------------------------------
 
 
-def crash_dataset_load(spark, data_dir):
+def crash_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.load_summary(load_tables(spark, data_dir))
 
 
-def analysis_csv_sink(spark, data_dir, out_dir: str | None = None):
+def analysis_csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_folder(spark, "ethnicity-csv")
     write_single_csv(top_ethnicity_by_body_style(spark, data_dir), out)
     return read_text_csv(spark, out)
 
 
-def answer_text_sink(spark, data_dir, out_dir: str | None = None):
+def answer_text_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_folder(spark, "answers-text")
     raw = _t(spark, data_dir, "units")
     persons, damages = _t(spark, data_dir, "persons"), _t(spark, data_dir, "damages")
@@ -304,12 +304,12 @@ def answer_text_sink(spark, data_dir, out_dir: str | None = None):
     return R.write_answer_lines(lines, out)
 
 
-def crash_report(spark, data_dir, out_dir: str | None = None):
+def crash_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_folder(spark, "crash-report")
     return R.crash_report(load_tables(spark, data_dir), out)
 
 
-def crash_report_from_extract(spark, extract_dir: str, out_dir: str):
+def crash_report_from_extract(spark: SparkSession, extract_dir: str, out_dir: str) -> DataFrame:
     """The report over a CSV extract delivery (`Units_use.csv`, `Primary_Person_use.csv`, ...)."""
     return R.crash_report(load_extract(spark, extract_dir), out_dir)
 
@@ -319,7 +319,7 @@ def crash_report_from_extract(spark, extract_dir: str, out_dir: str):
 # (`units*.parquet`, ...), so each job consumes whatever has arrived there.
 
 
-def unit_stream_dedup(spark, data_dir, work_dir: str | None = None):
+def unit_stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     from crashlens.streaming import append_new_distinct_rows, read_arriving
 
     work = (work_dir or fresh_folder(spark, "units-stream")).rstrip("/")
@@ -327,7 +327,7 @@ def unit_stream_dedup(spark, data_dir, work_dir: str | None = None):
     return spark.read.parquet(f"{work}/units")
 
 
-def fatal_crash_stream_count(spark, data_dir, work_dir: str | None = None):
+def fatal_crash_stream_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     from crashlens.streaming import read_arriving, read_count, running_fatal_crash_count
 
     work = (work_dir or fresh_folder(spark, "fatal-stream")).rstrip("/")
@@ -335,7 +335,7 @@ def fatal_crash_stream_count(spark, data_dir, work_dir: str | None = None):
     return read_count(spark, f"{work}/count")
 
 
-def crash_report_incremental(spark, data_dir, work_dir: str | None = None):
+def crash_report_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     from crashlens.streaming import refresh_crash_report
 
     work = (work_dir or fresh_folder(spark, "report-refresh")).rstrip("/")

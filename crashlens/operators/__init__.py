@@ -8,7 +8,7 @@ from crashlens.operators.distinct import (
     count_rows,
     distinct_rows,
 )
-from crashlens.operators.joins import anti_join_null_safe, left_join_null_safe
+from crashlens.operators.joins import anti_join_null_safe, drop_null_keys, left_join_null_safe
 from crashlens.operators.lookup import is_small, join_lookup, materialize, sized_for_broadcast
 from crashlens.operators.ranking import (
     first_by,
@@ -28,6 +28,7 @@ __all__ = [
     "count_distinct_by",
     "count_rows",
     "distinct_rows",
+    "drop_null_keys",
     "first_by",
     "is_small",
     "join_lookup",

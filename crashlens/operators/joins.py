@@ -22,6 +22,11 @@ def _any_null(keys: Sequence[str]):
     return cond
 
 
+def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose join key has no NULL part; the others can never match an equi-join."""
+    return df.where(~_any_null(keys))
+
+
 def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`left.join(right, keys, "left")`, with NULL-key rows of `left` padded without a shuffle."""
     keys = list(keys)

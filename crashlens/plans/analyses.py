@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import expressions as X
 from crashlens.operators import (
+    drop_null_keys,
     anti_join_null_safe,
     approx_heavy_hitters,
     count_distinct,
@@ -51,14 +52,6 @@ from crashlens.sources.tables import UNIT_KEY
 c = F.col
 
 
-def _non_null_key(df: DataFrame, key: Sequence[str] = UNIT_KEY) -> DataFrame:
-    """Rows whose join key has no NULL part; the others can never match."""
-    cond = None
-    for k in key:
-        cond = c(k).isNotNull() if cond is None else cond & c(k).isNotNull()
-    return df.where(cond)
-
-
 # ---------------------------------------------------------------------------
 # Fatalities
 # ---------------------------------------------------------------------------
@@ -174,7 +167,7 @@ def ethnicity_counts_by_body_style(units: DataFrame, persons: DataFrame) -> Data
         F.count(F.lit(1)).alias("n_units")
     )
     person_side = (
-        _non_null_key(persons)
+        drop_null_keys(persons, UNIT_KEY)
         .groupBy(*UNIT_KEY, c("prsn_ethnicity_id").alias("ethnicity"))
         .agg(F.count(F.lit(1)).alias("n_persons"))
     )
@@ -212,12 +205,12 @@ def alcohol_positive_zip_counts(units: DataFrame, persons: DataFrame, result: st
 def _alcohol_involvements(units: DataFrame, persons: DataFrame, result: str = "Positive") -> DataFrame:
     """(zip, weight) per unit key: the joined rows of alcohol-positive persons and crashed cars."""
     person_side = (
-        _non_null_key(persons.where((c("prsn_alc_rslt_id") == result) & c("drvr_zip").isNotNull()))
+        drop_null_keys(persons.where((c("prsn_alc_rslt_id") == result) & c("drvr_zip").isNotNull()), UNIT_KEY)
         .groupBy(*UNIT_KEY, c("drvr_zip").alias("zip"))
         .agg(F.count(F.lit(1)).alias("n_persons"))
     )
     car_side = (
-        _non_null_key(units.where(X.is_car()))
+        drop_null_keys(units.where(X.is_car()), UNIT_KEY)
         .groupBy(*UNIT_KEY)
         .agg(F.count(F.lit(1)).alias("n_units"))
     )
@@ -306,7 +299,8 @@ def top_values_by_units(units: DataFrame, limits: dict[str, int]) -> DataFrame:
     widest = top_k_with_ties(counts, "unit_count", max(limits.values()), partition_by=["column"])
     limit = None
     for name, k in limits.items():
-        limit = F.when(c("column") == name, F.lit(k)) if limit is None else limit.when(c("column") == name, F.lit(k))
+        is_column = c("column") == name
+        limit = F.when(is_column, F.lit(k)) if limit is None else limit.when(is_column, F.lit(k))
     return widest.where(c("rank") <= limit)
 
 
@@ -336,12 +330,14 @@ def top_vehicle_colors(units: DataFrame, k: int = 10) -> DataFrame:
 
 def licensed_keys(restrictions: DataFrame) -> DataFrame:
     """Unit keys with a restriction that is present and not exactly `UNLICENSED`."""
-    return _non_null_key(restrictions.where(X.is_licensed_restriction())).select(*UNIT_KEY).distinct()
+    licensed = restrictions.where(X.is_licensed_restriction())
+    return drop_null_keys(licensed, UNIT_KEY).select(*UNIT_KEY).distinct()
 
 
 def speeding_keys(charges: DataFrame, charge: str = X.SPEED) -> DataFrame:
     """Unit keys with a charge containing `charge` case-sensitively."""
-    return _non_null_key(charges.where(X.names_speeding("charge", charge))).select(*UNIT_KEY).distinct()
+    speeding = charges.where(X.names_speeding("charge", charge))
+    return drop_null_keys(speeding, UNIT_KEY).select(*UNIT_KEY).distinct()
 
 
 def licensed_speeding_units(restrictions: DataFrame, charges: DataFrame, charge: str = X.SPEED) -> DataFrame:
@@ -371,7 +367,8 @@ def top_speeding_makes(
     shuffles the car rows once by unit key; the distinct (unit key, make)
     pairs reuse that partitioning.
     """
-    lookups = materialize(top_values_by_units(units, {"veh_color_id": top_colors, "veh_lic_state_id": top_states}))
+    limits = {"veh_color_id": top_colors, "veh_lic_state_id": top_states}
+    lookups = materialize(top_values_by_units(units, limits))
     broadcast = is_small(lookups)
 
     def values_of(column: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import expressions as X
 from crashlens.operators import (
+    drop_null_keys,
     approx_distinct_count,
     count_by,
     count_distinct,
@@ -23,7 +24,6 @@ from crashlens.operators import (
     top_per_group,
     with_rank,
 )
-from crashlens.plans.analyses import _non_null_key
 from crashlens.sources.tables import UNIT_KEY
 
 c = F.col
@@ -93,12 +93,12 @@ def killed_persons_by_body_style(units: DataFrame, persons: DataFrame, severity:
     Both sides are aggregated per unit key before the join.
     """
     person_side = (
-        _non_null_key(persons.where(c("prsn_injry_sev_id") == severity))
+        drop_null_keys(persons.where(c("prsn_injry_sev_id") == severity), UNIT_KEY)
         .groupBy(*UNIT_KEY)
         .agg(F.count(F.lit(1)).alias("n_persons"))
     )
     unit_side = (
-        _non_null_key(units)
+        drop_null_keys(units, UNIT_KEY)
         .groupBy(*UNIT_KEY, c("veh_body_styl_id").alias("body_style"))
         .agg(F.count(F.lit(1)).alias("n_units"))
     )
@@ -126,7 +126,9 @@ def unlicensed_driver_crashes(units: DataFrame, restrictions: DataFrame) -> Data
     Raw or de-duplicated units give the same distinct crashes.
     """
     unlicensed = (
-        _non_null_key(restrictions.where(c("drvr_lic_restric_id") == X.UNLICENSED)).select(*UNIT_KEY).distinct()
+        drop_null_keys(restrictions.where(c("drvr_lic_restric_id") == X.UNLICENSED), UNIT_KEY)
+        .select(*UNIT_KEY)
+        .distinct()
     )
     matched = units.select(*UNIT_KEY, c("veh_lic_state_id").alias("state")).join(
         unlicensed, list(UNIT_KEY), "left_semi"

@@ -115,7 +115,8 @@ def load_summary(tables: CrashTables) -> DataFrame:
     frames = []
     for name, df in tables.items():
         counted = distinct_units(df) if name == "units" else df
-        frames.append(counted.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+        total = counted.agg(F.count(F.lit(1)).alias("row_count"))
+        frames.append(total.select(F.lit(name).alias("table_name"), "row_count"))
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)
@@ -214,7 +215,8 @@ def report_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     for name in REPORT_ORDER:
         path = f"{out_dir}/{name}"
         written = read_lines(spark, path) if name in ANSWER_NAMES else read_text_csv(spark, path)
-        frames.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("analysis"), "row_count"))
+        total = written.agg(F.count(F.lit(1)).alias("row_count"))
+        frames.append(total.select(F.lit(name).alias("analysis"), "row_count"))
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)

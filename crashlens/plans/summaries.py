@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import expressions as X
-from crashlens.plans.analyses import _non_null_key
+from crashlens.operators import drop_null_keys
 from crashlens.sources.tables import UNIT_KEY
 
 c = F.col
@@ -32,14 +32,14 @@ def unit_profile(units: DataFrame, persons: DataFrame, restrictions: DataFrame,
     some charge naming speeding. Keys absent from units are ignored.
     """
     key = list(UNIT_KEY)
-    unit_side = _non_null_key(units).groupBy(*key).agg(
+    unit_side = drop_null_keys(units, UNIT_KEY).groupBy(*key).agg(
         F.count(F.lit(1)).alias("versions"), _any(X.is_car()).alias("is_car")
     )
-    person_side = _non_null_key(persons).groupBy(*key).agg(F.count(F.lit(1)).alias("person_rows"))
-    restriction_side = _non_null_key(restrictions).groupBy(*key).agg(
+    person_side = drop_null_keys(persons, UNIT_KEY).groupBy(*key).agg(F.count(F.lit(1)).alias("person_rows"))
+    restriction_side = drop_null_keys(restrictions, UNIT_KEY).groupBy(*key).agg(
         _any(X.is_licensed_restriction()).alias("licensed")
     )
-    charge_side = _non_null_key(charges).groupBy(*key).agg(
+    charge_side = drop_null_keys(charges, UNIT_KEY).groupBy(*key).agg(
         F.count(F.lit(1)).alias("charge_rows"), _any(X.names_speeding()).alias("speeding")
     )
     joined = (
