@@ -13,6 +13,7 @@ from crashlens.operators.lookup import is_small, join_lookup, materialize, sized
 from crashlens.operators.ranking import (
     first_by,
     rank_between,
+    rank_by_levels,
     top_k_with_ties,
     top_per_group,
     with_rank,
@@ -34,6 +35,7 @@ __all__ = [
     "join_lookup",
     "materialize",
     "rank_between",
+    "rank_by_levels",
     "sized_for_broadcast",
     "top_k_with_ties",
     "top_per_group",

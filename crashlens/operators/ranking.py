@@ -78,3 +78,28 @@ def first_by(df: DataFrame, measure: str, tiebreak: Column) -> DataFrame:
     keeps its best row and only those meet in one task.
     """
     return df.orderBy(F.col(measure).desc_nulls_last(), tiebreak).limit(1)
+
+
+def rank_by_levels(df: DataFrame, measure: str, rank_col: str = "rank") -> DataFrame:
+    """Append the same rank as `with_rank`, without moving every group into one partition.
+
+    A global window sorts all rows in one task. Here the rows are first
+    counted per distinct measure value (the levels); a level's rank is 1 plus
+    the number of rows at higher levels, computed by a window over the levels
+    alone, and joined back on the measure (NULL matching NULL, which ranks
+    last). Count measures have few distinct values (at most about the square
+    root of twice their total), so the level table is small. Both sides come
+    from one plan, so the shuffle that builds the groups runs once and is
+    reused; adaptive execution broadcasts the level table when its measured
+    size is small and otherwise joins by shuffle, splitting a level shared by
+    very many rows. Meant for rankings over very many groups, such as every
+    ZIP text.
+    """
+    level = "__level"
+    levels = df.groupBy(F.col(measure).alias(level)).agg(F.count(F.lit(1)).alias("__rows"))
+    above = Window.orderBy(F.col(level).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select(
+        level, (F.coalesce(F.sum("__rows").over(above), F.lit(0)) + 1).cast("bigint").alias(rank_col)
+    )
+    joined = df.join(ranks, F.col(measure).eqNullSafe(F.col(level)), "inner")
+    return joined.select(*df.columns, rank_col)

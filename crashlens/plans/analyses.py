@@ -43,6 +43,7 @@ from crashlens.operators import (
     is_small,
     materialize,
     rank_between,
+    rank_by_levels,
     top_k_with_ties,
     top_per_group,
     with_rank,
@@ -242,8 +243,13 @@ def approx_top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5, co
 
 
 def alcohol_positive_zip_ranking(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Every driver ZIP ranked by alcohol-positive drivers in crashed cars."""
-    return with_rank(alcohol_positive_zip_counts(units, persons), "involvement_count")
+    """Every driver ZIP ranked by alcohol-positive drivers in crashed cars.
+
+    ZIP texts can run to millions of distinct values, so the rank is computed
+    from the distinct counts (`rank_by_levels`) rather than by sorting every
+    ZIP in one task.
+    """
+    return rank_by_levels(alcohol_positive_zip_counts(units, persons), "involvement_count")
 
 
 # ---------------------------------------------------------------------------

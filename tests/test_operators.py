@@ -94,3 +94,14 @@ def test_heavy_hitters_bound_the_exact_totals(spark):
         assert low <= exact[key] <= high
     full = {r.key: (r.estimate, r.upper_bound) for r in approx_heavy_hitters(df, "key", "w", counters=100).collect()}
     assert full == {k: (v, v) for k, v in exact.items()}
+
+
+def test_rank_by_levels_equals_window_rank(spark):
+    from crashlens.operators import rank_by_levels
+
+    rows = [(f"z{i}", (i * 7) % 5 if i % 11 else None) for i in range(60)] + [("a", 9), ("b", 9)]
+    df = spark.createDataFrame(rows, "zip string, n bigint")
+    assert as_bag(rank_by_levels(df, "n").collect()) == as_bag(with_rank(df, "n").collect())
+    assert rank_by_levels(df, "n").columns == ["zip", "n", "rank"]
+    empty = spark.createDataFrame([], "zip string, n bigint")
+    assert rank_by_levels(empty, "n").collect() == []
