@@ -5,7 +5,7 @@
 
 `--input` is a folder of Parquet tables (`units.parquet`, ...) or, with
 `--csv-extract`, a CSV extract delivery (`Units_use.csv`, ...). The session is
-taken from the launcher's configuration. Prints one line per analysis with the
+taken from the launcher's configuration, with the web UI off. Prints one line per analysis with the
 number of rows written; any failure exits with a non-zero status.
 """
 
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     )
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("crashlens-report").getOrCreate()
+    spark = SparkSession.builder.appName("crashlens-report").config("spark.ui.enabled", "false").getOrCreate()
     tables = load_extract(spark, args.input) if args.csv_extract else load_tables(spark, args.input)
     for row in crash_report(tables, args.output, reliable=args.reliable).collect():
         print(f"{row.analysis}\t{row.row_count}")
