@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crashlens.operators import (
@@ -105,3 +107,26 @@ def test_rank_by_levels_equals_window_rank(spark):
     assert rank_by_levels(df, "n").columns == ["zip", "n", "rank"]
     empty = spark.createDataFrame([], "zip string, n bigint")
     assert rank_by_levels(empty, "n").collect() == []
+
+
+def _brute_rank(values):
+    """1 plus the number of strictly larger values; NULL after every number, NULLs tied."""
+    ranks = []
+    for v in values:
+        if v is None:
+            ranks.append(1 + sum(1 for w in values if w is not None))
+        else:
+            ranks.append(1 + sum(1 for w in values if w is not None and w > v))
+    return ranks
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=6)), min_size=1, max_size=25), st.integers(1, 6))
+def test_ranks_match_brute_force(spark, values, k):
+    from crashlens.operators import rank_by_levels
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v bigint")
+    expected = dict(enumerate(_brute_rank(values)))
+    assert {r.id: r.rank for r in with_rank(df, "v").collect()} == expected
+    assert {r.id: r.rank for r in rank_by_levels(df, "v").collect()} == expected
+    assert {r.id for r in top_k_with_ties(df, "v", k).collect()} == {i for i, r in expected.items() if r <= k}
