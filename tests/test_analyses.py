@@ -1,4 +1,7 @@
-"""The eight standard analyses and their lookups on the hand-made fixture."""
+"""The eight standard analyses and their lookups on the hand-made fixture.
+
+Every row built here, in the fixture or in a single test, is made up for the test.
+"""
 
 from __future__ import annotations
 

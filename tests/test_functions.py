@@ -1,4 +1,7 @@
-"""Column expressions on single values, including the awkward spellings found in extracts."""
+"""Column expressions on single values, including the awkward spellings found in extracts.
+
+The values are made up for the test.
+"""
 
 from __future__ import annotations
 

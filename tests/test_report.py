@@ -1,4 +1,4 @@
-"""The batch report and the answer sentences."""
+"""The batch report and the answer sentences, on the made-up fixture tables."""
 
 from __future__ import annotations
 
