@@ -130,3 +130,20 @@ def test_ranks_match_brute_force(spark, values, k):
     assert {r.id: r.rank for r in with_rank(df, "v").collect()} == expected
     assert {r.id: r.rank for r in rank_by_levels(df, "v").collect()} == expected
     assert {r.id for r in top_k_with_ties(df, "v", k).collect()} == {i for i, r in expected.items() if r <= k}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from("abcdefghij"), st.integers(0, 9)), min_size=1, max_size=60),
+    st.integers(1, 4),
+    st.integers(1, 5),
+)
+def test_heavy_hitter_interval_always_holds(spark, rows, counters, partitions):
+    from crashlens.operators import approx_heavy_hitters
+
+    df = spark.createDataFrame(rows, "key string, w bigint").repartition(partitions)
+    exact = {}
+    for key, w in rows:
+        exact[key] = exact.get(key, 0) + w
+    for r in approx_heavy_hitters(df, "key", "w", counters=counters).collect():
+        assert r.estimate <= exact[r.key] <= r.upper_bound
