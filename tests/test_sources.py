@@ -84,3 +84,14 @@ def test_load_tables_checks_required_columns(spark, scratch_dir):
 def test_check_columns_accepts_extra_columns_in_any_order_and_case(spark):
     df = spark.createDataFrame([], "EXTRA string, CHARGE string, UNIT_NBR int, CRASH_ID bigint")
     assert check_columns("charges", df) is df
+
+
+def test_load_tables_from_csv_folder(spark, scratch_dir):
+    from tests.fixtures import crash_tables
+
+    folder = Path(scratch_dir) / "csv"
+    for name, df in crash_tables(spark).items():
+        write_single_csv(df, str(folder / f"{name}.csv"))
+    tables = load_tables(spark, str(folder), fmt="csv")
+    assert dict(tables.units.dtypes)["crash_id"] == "string"
+    assert tables.units.count() == 12 and tables.persons.where("drvr_zip = '01001'").count() == 2
