@@ -32,10 +32,11 @@ def main(argv: list[str] | None = None) -> int:
         action="store_true",
         help="checkpoint the shared inputs to spark.checkpoint.dir instead of caching them",
     )
+    report.add_argument("--partitions", type=int, help="spread each table over this many tasks")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("crashlens-report").config("spark.ui.enabled", "false").getOrCreate()
-    tables = load_extract(spark, args.input) if args.csv_extract else load_tables(spark, args.input)
+    tables = (load_extract if args.csv_extract else load_tables)(spark, args.input, partitions=args.partitions)
     for row in crash_report(tables, args.output, reliable=args.reliable).collect():
         print(f"{row.analysis}\t{row.row_count}")
     return 0

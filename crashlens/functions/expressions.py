@@ -41,13 +41,15 @@ def known(c: Column | str, marker: str = NA) -> Column:
 
 
 def has_heavy_damage(
-    scale_1: Column | str = "veh_dmag_scl_1_id", scale_2: Column | str = "veh_dmag_scl_2_id"
+    scale_1: Column | str = "veh_dmag_scl_1_id",
+    scale_2: Column | str = "veh_dmag_scl_2_id",
+    pattern: str = HEAVY_DAMAGE_DIGITS,
 ) -> Column:
-    """True when either damage level holds a digit 5 to 9 anywhere in its text.
+    """True when either damage level matches `pattern` anywhere, by default a digit 5 to 9.
 
     A NULL level fails on its own, but the other level can still pass.
     """
-    return col(scale_1).rlike(HEAVY_DAMAGE_DIGITS) | col(scale_2).rlike(HEAVY_DAMAGE_DIGITS)
+    return col(scale_1).rlike(pattern) | col(scale_2).rlike(pattern)
 
 
 def heavy_damage_digits(scale: Column | str) -> Column:
@@ -65,13 +67,17 @@ def is_licensed_restriction(restriction: Column | str = "drvr_lic_restric_id") -
     return known(restriction, UNLICENSED)
 
 
+# Digits with an optional sign and fraction. Other texts that a cast would take, such as `1d`, `0x1p3` or `NaN`, are no counts.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
+
+
 def text_number(c: Column | str) -> Column:
-    """A count held as text read as a double; NULL when empty or not a number.
+    """A count held as text read as a double; NULL when empty or not a decimal number.
 
     Surrounding blanks are ignored and bad text yields NULL whatever the
     session's ANSI setting, so dirty extracts never fail a job.
     """
-    return col(c).try_cast("double")
+    return F.when(col(c).rlike(DECIMAL_NUMBER), F.trim(col(c)).try_cast("double"))
 
 
 def casualties_value(

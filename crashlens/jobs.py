@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.functions import is_car
 from crashlens.plans import analyses as A
 from crashlens.plans import breakdowns as B
 from crashlens.plans import quality as Q
@@ -36,6 +37,13 @@ def _units(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.distinct_units(_t(spark, data_dir, "units"))
 
 
+def _crashed_cars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """De-duplicated cars with an alcohol-positive driver, and the persons."""
+    persons = _t(spark, data_dir, "persons")
+    cars = _t(spark, data_dir, "units").where(is_car())
+    return W.distinct_units_of(cars, A.alcohol_positive_persons(persons)), persons
+
+
 # --- the eight standard analyses and their lookups --------------------------
 
 
@@ -60,7 +68,7 @@ def top_ethnicity_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def top_alcohol_zips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_alcohol_zips(_units(spark, data_dir), _t(spark, data_dir, "persons"))
+    return A.top_alcohol_zips(*_crashed_cars(spark, data_dir))
 
 
 def insured_damage_no_property(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +137,11 @@ def female_crashes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_alcohol_zips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_top_alcohol_zips(_units(spark, data_dir), _t(spark, data_dir, "persons"))
+    return A.approx_top_alcohol_zips(*_crashed_cars(spark, data_dir))
 
 
 def alcohol_positive_zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.alcohol_positive_zip_ranking(_units(spark, data_dir), _t(spark, data_dir, "persons"))
+    return A.alcohol_positive_zip_ranking(*_crashed_cars(spark, data_dir))
 
 
 def insured_damage_crashes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +149,8 @@ def insured_damage_crashes_by_state(spark: SparkSession, data_dir: str) -> DataF
 
 
 def killed_persons_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.killed_persons_by_body_style(_units(spark, data_dir), _t(spark, data_dir, "persons"))
+    killed = _t(spark, data_dir, "persons").where("prsn_injry_sev_id = 'KILLED'")
+    return B.killed_persons_by_body_style(W.distinct_units_of(_t(spark, data_dir, "units"), killed), killed)
 
 
 def alcohol_positive_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +278,10 @@ def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.orphan_child_rows(_t(spark, data_dir, "units"), children)
 
 
+def crash_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.crash_cube(_units(spark, data_dir))
+
+
 def unit_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.unit_key_conflicts(_units(spark, data_dir))
 
@@ -304,9 +317,12 @@ def answer_text_sink(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return R.write_answer_lines(lines, out)
 
 
-def crash_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def crash_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """The eight standard analyses on one load; `partitions` spreads each table over so many tasks."""
     out = out_dir or fresh_folder(spark, "crash-report")
-    return R.crash_report(load_tables(spark, data_dir), out)
+    return R.crash_report(load_tables(spark, data_dir, partitions=partitions), out)
 
 
 def crash_report_from_extract(spark: SparkSession, extract_dir: str, out_dir: str) -> DataFrame:

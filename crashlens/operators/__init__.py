@@ -9,7 +9,7 @@ from crashlens.operators.distinct import (
     distinct_rows,
 )
 from crashlens.operators.joins import anti_join_null_safe, drop_null_keys, left_join_null_safe
-from crashlens.operators.lookup import is_small, join_lookup, materialize, sized_for_broadcast
+from crashlens.operators.lookup import join_lookup, materialize
 from crashlens.operators.ranking import (
     first_by,
     rank_between,
@@ -31,12 +31,10 @@ __all__ = [
     "distinct_rows",
     "drop_null_keys",
     "first_by",
-    "is_small",
     "join_lookup",
     "materialize",
     "rank_between",
     "rank_by_levels",
-    "sized_for_broadcast",
     "top_k_with_ties",
     "top_per_group",
     "with_rank",

@@ -1,10 +1,10 @@
-"""Outer and anti joins that keep rows with NULL keys out of the shuffle.
+"""Outer and anti joins that spread rows with NULL keys over all tasks.
 
-A row whose join key has a NULL part can never match, yet a shuffle join
-still hashes all such rows to one partition; if NULL keys are common, that
-partition holds most of the table and one task does the work. Here those rows
-bypass the join: they are padded (left outer) or kept (left anti) directly and
-unioned with the joined rows, which gives exactly the same result.
+A row whose join key has a NULL part can never match, yet a shuffle join hashes
+all such rows to one partition; if NULL keys are common, one task does most of the
+work. Here the joins get one more key: a hash of the whole row where the key has a
+NULL part, and 0 elsewhere and on the other side. The result is the same, the left
+table is read once, and rows that cannot match are dealt out evenly.
 """
 
 from __future__ import annotations
@@ -27,17 +27,21 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(~_any_null(keys))
 
 
+_SPREAD = "__spread"
+
+
+def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    rows = left.withColumn(_SPREAD, F.when(_any_null(keys), F.xxhash64(*left.columns)).otherwise(F.lit(0)))
+    # Never other than 0 for a row that can match, but not a constant either: the optimizer would drop a constant key.
+    others = right.withColumn(_SPREAD, F.when(_any_null(keys), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+    return rows.join(others, [*keys, _SPREAD], how)
+
+
 def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`left.join(right, keys, "left")`, with NULL-key rows of `left` padded without a shuffle."""
-    keys = list(keys)
-    joined = left.where(~_any_null(keys)).join(right, keys, "left")
-    padding = [F.lit(None).cast(t).alias(n) for n, t in right.dtypes if n not in keys]
-    unmatched = left.where(_any_null(keys)).select(*[F.col(c) for c in left.columns], *padding)
-    return joined.unionByName(unmatched.select(*joined.columns))
+    """`left.join(right, keys, "left")`, with the NULL-key rows of `left` spread over all tasks."""
+    return _salted(left, right, list(keys), "left").drop(_SPREAD)
 
 
 def anti_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`left.join(right, keys, "left_anti")`, with NULL-key rows of `left` kept without a shuffle."""
-    keys = list(keys)
-    kept = left.where(~_any_null(keys)).join(right, keys, "left_anti").select(*left.columns)
-    return kept.unionByName(left.where(_any_null(keys)))
+    """`left.join(right, keys, "left_anti")`, with the NULL-key rows of `left` spread over all tasks."""
+    return _salted(left, right, list(keys), "left_anti").select(*left.columns)

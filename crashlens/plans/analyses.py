@@ -40,13 +40,10 @@ from crashlens.operators import (
     count_distinct_by,
     count_rows,
     first_by,
-    is_small,
     materialize,
     rank_between,
     rank_by_levels,
     top_k_with_ties,
-    top_per_group,
-    with_rank,
 )
 from crashlens.sources.tables import UNIT_KEY
 
@@ -106,7 +103,7 @@ def crashes_by_state_for_gender(units: DataFrame, persons: DataFrame, gender: st
 
 def female_crashes_by_state(units: DataFrame, persons: DataFrame, gender: str = "FEMALE") -> DataFrame:
     """All licence states ranked by crashes involving a person of `gender`."""
-    return with_rank(crashes_by_state_for_gender(units, persons, gender), "crash_count")
+    return rank_by_levels(crashes_by_state_for_gender(units, persons, gender), "crash_count")
 
 
 def top_state_by_gender(units: DataFrame, persons: DataFrame, gender: str = "FEMALE") -> DataFrame:
@@ -138,7 +135,7 @@ def casualties_per_make(units: DataFrame) -> DataFrame:
 
 def casualties_by_make_ranked(units: DataFrame) -> DataFrame:
     """Every make other than NULL and `NA`, ranked by casualties; NULL sums rank last."""
-    return with_rank(casualties_per_make(units.where(X.known("veh_make_id"))), "casualties")
+    return rank_by_levels(casualties_per_make(units.where(X.known("veh_make_id"))), "casualties")
 
 
 def makes_by_casualties(units: DataFrame, first: int = 5, last: int = 15) -> DataFrame:
@@ -177,12 +174,13 @@ def ethnicity_counts_by_body_style(units: DataFrame, persons: DataFrame) -> Data
     return joined.groupBy("body_style", "ethnicity").agg(F.sum(recorded).cast("bigint").alias("person_count"))
 
 
-def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """For every body style, the most common ethnicity of the people in those units, ties kept.
+def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame, k: int = 1) -> DataFrame:
+    """For every body style, the `k` most common ethnicities of the people in those units, ties kept.
 
     A body style with no recorded ethnicity gives (style, NULL, 0, 1).
     """
-    return top_per_group(ethnicity_counts_by_body_style(units, persons), ["body_style"], "person_count")
+    counts = ethnicity_counts_by_body_style(units, persons)
+    return top_k_with_ties(counts, "person_count", k, partition_by=["body_style"])
 
 
 # ---------------------------------------------------------------------------
@@ -206,7 +204,7 @@ def alcohol_positive_zip_counts(units: DataFrame, persons: DataFrame, result: st
 def _alcohol_involvements(units: DataFrame, persons: DataFrame, result: str = "Positive") -> DataFrame:
     """(zip, weight) per unit key: the joined rows of alcohol-positive persons and crashed cars."""
     person_side = (
-        drop_null_keys(persons.where((c("prsn_alc_rslt_id") == result) & c("drvr_zip").isNotNull()), UNIT_KEY)
+        drop_null_keys(alcohol_positive_persons(persons, result), UNIT_KEY)
         .groupBy(*UNIT_KEY, c("drvr_zip").alias("zip"))
         .agg(F.count(F.lit(1)).alias("n_persons"))
     )
@@ -224,22 +222,21 @@ def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFr
     return top_k_with_ties(alcohol_positive_zip_counts(units, persons), "involvement_count", k)
 
 
-def approx_top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5, counters: int = 1000) -> DataFrame:
+def approx_top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5, tracked: int = 10_000) -> DataFrame:
     """The `k` driver ZIPs most often linked to alcohol-positive drivers in crashed cars, approximately.
 
-    For very large inputs: the joined involvements are summarised per
-    partition, keeping each partition's `counters` heaviest ZIPs, so no
-    shuffle of every ZIP's exact count takes place. Columns: zip,
-    involvement_estimate (a lower bound of the exact count), involvement_upper
-    (an upper bound) and rank by the estimate, ties kept at the cut. Both
-    bounds equal the exact count when no partition sees more than `counters`
-    distinct ZIPs.
+    For very large inputs: a sketch of `tracked` counters takes the place of every
+    ZIP's exact count (see `approx_heavy_hitters` for its error). Columns: zip,
+    involvement_estimate and rank by the estimate. More than `k` ZIPs are asked of
+    the sketch, so that those tied at the cut stay.
     """
-    weights = _alcohol_involvements(units, persons)
-    totals = approx_heavy_hitters(weights, "zip", "weight", counters).select(
-        "zip", c("estimate").alias("involvement_estimate"), c("upper_bound").alias("involvement_upper")
-    )
-    return top_k_with_ties(totals, "involvement_estimate", k)
+    totals = approx_heavy_hitters(_alcohol_involvements(units, persons), "zip", "weight", 100 * k, tracked)
+    return top_k_with_ties(totals.withColumnRenamed("estimate", "involvement_estimate"), "involvement_estimate", k)
+
+
+def alcohol_positive_persons(persons: DataFrame, result: str = "Positive") -> DataFrame:
+    """Persons rows with the given alcohol test result and a ZIP."""
+    return persons.where((c("prsn_alc_rslt_id") == result) & c("drvr_zip").isNotNull())
 
 
 def alcohol_positive_zip_ranking(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -257,22 +254,26 @@ def alcohol_positive_zip_ranking(units: DataFrame, persons: DataFrame) -> DataFr
 # ---------------------------------------------------------------------------
 
 
-def insured_damaged_cars(units: DataFrame, damages: DataFrame) -> DataFrame:
+def insured_damaged_cars(
+    units: DataFrame, damages: DataFrame, damage_pattern: str = X.HEAVY_DAMAGE_DIGITS
+) -> DataFrame:
     """Car rows with insurance, heavy damage and no damages row for their crash.
 
     Cars whose `fin_resp_type_id` is neither NULL nor `NA` and whose either
-    damage level holds a digit 5 to 9. A crash with any damages row is left
+    damage level matches `damage_pattern`, by default a digit 5 to 9. A crash with any damages row is left
     out, whatever the row says; a NULL crash id is never matched and stays.
     Raw or de-duplicated units give the same distinct crashes.
     """
-    cars = units.where(X.is_car() & X.known("fin_resp_type_id") & X.has_heavy_damage())
+    cars = units.where(X.is_car() & X.known("fin_resp_type_id") & X.has_heavy_damage(pattern=damage_pattern))
     damaged_crashes = damages.where(c("crash_id").isNotNull()).select("crash_id").distinct()
     return anti_join_null_safe(cars, damaged_crashes, ["crash_id"])
 
 
-def insured_damage_no_property(units: DataFrame, damages: DataFrame) -> DataFrame:
+def insured_damage_no_property(
+    units: DataFrame, damages: DataFrame, damage_pattern: str = X.HEAVY_DAMAGE_DIGITS
+) -> DataFrame:
     """Distinct crashes with an insured, heavily damaged car and no damaged-property record."""
-    return count_distinct(insured_damaged_cars(units, damages), ["crash_id"], "crash_count")
+    return count_distinct(insured_damaged_cars(units, damages, damage_pattern), ["crash_id"], "crash_count")
 
 
 def insured_damage_crashes_by_state(units: DataFrame, damages: DataFrame) -> DataFrame:
@@ -366,8 +367,8 @@ def top_speeding_makes(
 ) -> DataFrame:
     """Makes of cars with licensed, speeding drivers, among top colours and states; top `k`.
 
-    The colour and state lists are computed over all units in one pass,
-    materialised once, and broadcast to the car rows only when proven small.
+    The colour and state lists are computed over all units in one pass and
+    materialised once; adaptive execution broadcasts them where their size allows.
     Raw or de-duplicated units give the same result, since only distinct
     (unit key, make) pairs are counted. The semi join with the eligible keys
     shuffles the car rows once by unit key; the distinct (unit key, make)
@@ -375,11 +376,9 @@ def top_speeding_makes(
     """
     limits = {"veh_color_id": top_colors, "veh_lic_state_id": top_states}
     lookups = materialize(top_values_by_units(units, limits))
-    broadcast = is_small(lookups)
 
     def values_of(column: str) -> DataFrame:
-        values = lookups.where(c("column") == column).select(c("value").alias(column))
-        return F.broadcast(values) if broadcast else values
+        return lookups.where(c("column") == column).select(c("value").alias(column))
 
     cars = units.where(X.is_car()).select(*UNIT_KEY, "veh_make_id", "veh_color_id", "veh_lic_state_id")
     cars = cars.join(values_of("veh_color_id"), "veh_color_id", "left_semi")

@@ -20,6 +20,7 @@ from crashlens.operators import (
     count_by,
     count_distinct,
     count_distinct_by,
+    rank_by_levels,
     top_k_with_ties,
     top_per_group,
     with_rank,
@@ -47,7 +48,7 @@ def top_makes_with_ties(units: DataFrame, k: int = 5) -> DataFrame:
 def body_style_unit_counts(units: DataFrame) -> DataFrame:
     """Unit rows per body style, ranked; `MOTORCYCLE` and `motorcycle` are two styles."""
     counts = count_by(units.select(c("veh_body_styl_id").alias("body_style")), ["body_style"], "unit_count")
-    return with_rank(counts, "unit_count")
+    return rank_by_levels(counts, "unit_count")
 
 
 def make_rank_within_body_style(units: DataFrame) -> DataFrame:
@@ -168,6 +169,37 @@ def approx_crashes_per_state(units: DataFrame) -> DataFrame:
     )
 
 
+def crash_cube(units: DataFrame) -> DataFrame:
+    """Crashes, units and casualties by licence state, body style and contributing factor, with all subtotals.
+
+    `units` is de-duplicated. One row for each combination of values, for every
+    choice of dimensions; by_state, by_body_style and by_factor tell a NULL in the
+    data from a total. Units are first added up per crash and combination, so the
+    eight groupings work on fewer rows and distinct crashes need no list of ids.
+    """
+    dimensions = {"state": "veh_lic_state_id", "body_style": "veh_body_styl_id", "factor": "contrib_factr_1_id"}
+    rows = units.select(*(c(v).alias(k) for k, v in dimensions.items()), "crash_id", X.unit_casualties().alias("n"))
+    per_crash = rows.groupBy(*dimensions, "crash_id").agg(F.count(F.lit(1)).alias("units"), F.sum("n").alias("n"))
+    choices = [[d for i, d in enumerate(dimensions) if choice >> i & 1] for choice in range(8)]
+    groups = F.array(
+        *(
+            F.struct(
+                *(F.lit(d in kept).alias(f"by_{d}") for d in dimensions),
+                *((c(d) if d in kept else F.lit(None).cast("string")).alias(d) for d in dimensions),
+            )
+            for kept in choices
+        )
+    )
+    keys = [*(f"by_{d}" for d in dimensions), *dimensions]
+    spread = per_crash.select(F.explode(groups).alias("g"), "crash_id", "units", "n").select("g.*", "crash_id", "units", "n")
+    crashes = spread.groupBy(*keys, "crash_id").agg(F.sum("units").alias("units"), F.sum("n").alias("n"))
+    return crashes.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("crash_count"),
+        F.sum("units").cast("bigint").alias("unit_count"),
+        F.sum("n").cast("bigint").alias("casualties"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Further breakdowns: drug tests, pile-ups, ages of the killed
 # ---------------------------------------------------------------------------

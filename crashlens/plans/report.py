@@ -70,7 +70,7 @@ def state_line(df: DataFrame, gender: str = "FEMALE") -> Column:
     )
 
 
-def insured_damage_line(df: DataFrame) -> Column:
+def insured_damage_line(df: DataFrame, damage_pattern: str | None = None) -> Column:
     return F.format_string(
         "Crashes with an insured, heavily damaged car and no damaged-property record: %d", df["crash_count"]
     )
@@ -151,15 +151,15 @@ def crash_report(
     parallelism: int = 8,
     units_are_distinct: bool = False,
     reliable: bool = False,
+    parameters: dict[str, dict] | None = None,
 ) -> DataFrame:
     """Run the eight standard analyses once and write each answer under `out_dir/<analysis>`.
 
     Units are de-duplicated once, projected to the columns the analyses read
     and persisted, as are persons; both are released when the report is done.
-    Analyses that count or sum unit rows read the de-duplicated units; those
-    that only use distinct projections of units (top state, insured damage,
-    speeding makes) read the raw table, which gives the same answer without
-    waiting for the de-duplication. The eight analyses are submitted as
+    All eight analyses read these copies, so the units table is scanned once.
+    `parameters` holds keyword arguments by analysis, such as
+    `{"top_alcohol_zips": {"k": 10}}`. The eight analyses are submitted as
     concurrent Spark jobs (`parallelism` at a time): the scheduler fills idle
     slots with tasks of other jobs, and a cached partition is computed once
     while other jobs wait for it. Any failure is raised after the running jobs
@@ -172,30 +172,32 @@ def crash_report(
     spark = tables.units.sparkSession
     out = out_dir.rstrip("/")
     units, persons = shared_inputs(tables, units_are_distinct, reliable)
-    raw_units = tables.units
-    lines = {
-        "fatal_crashes_by_gender": (lambda: A.fatal_crashes_by_gender(persons), fatal_line),
-        "units_by_body_style": (lambda: A.units_by_body_style(units), body_style_line),
-        "top_state_by_gender": (lambda: A.top_state_by_gender(raw_units, persons), state_line),
-        "insured_damage_no_property": (
-            lambda: A.insured_damage_no_property(raw_units, tables.damages),
-            insured_damage_line,
-        ),
+    unknown = {*(parameters or {})} - {*REPORT_ORDER}
+    if unknown:
+        raise ValueError(f"the report has no analysis {min(unknown)!r}")
+    inputs = {
+        "fatal_crashes_by_gender": (persons,),
+        "units_by_body_style": (units,),
+        "top_state_by_gender": (units, persons),
+        "insured_damage_no_property": (units, tables.damages),
+        "makes_by_casualties": (units,),
+        "top_ethnicity_by_body_style": (units, persons),
+        "top_alcohol_zips": (units, persons),
+        "top_speeding_makes": (units, tables.restrictions, tables.charges),
     }
-    ranked = {
-        "makes_by_casualties": lambda: A.makes_by_casualties(units),
-        "top_ethnicity_by_body_style": lambda: A.top_ethnicity_by_body_style(units, persons),
-        "top_alcohol_zips": lambda: A.top_alcohol_zips(units, persons),
-        "top_speeding_makes": lambda: A.top_speeding_makes(raw_units, tables.restrictions, tables.charges),
+    lines = {
+        "fatal_crashes_by_gender": fatal_line,
+        "units_by_body_style": body_style_line,
+        "top_state_by_gender": state_line,
+        "insured_damage_no_property": insured_damage_line,
     }
 
     def write(name: str) -> None:
+        own = (parameters or {}).get(name, {})
+        result = getattr(A, name)(*inputs[name], **own)
         if name in lines:
-            build, line = lines[name]
-            df = build()
-            write_lines(df, line(df).alias("line"), f"{out}/{name}")
+            write_lines(result, lines[name](result, **own).alias("line"), f"{out}/{name}")
         else:
-            result = ranked[name]()
             by_rank = result.orderBy(c("rank"), *[c(k).asc_nulls_last() for k in result.columns[:2]])
             write_single_csv(by_rank, f"{out}/{name}")
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from crashlens.functions import expressions as X
 from crashlens.operators import (
     anti_join_null_safe,
+    drop_null_keys,
     count_distinct_by,
     distinct_rows,
     join_lookup,
     left_join_null_safe,
-    with_rank,
+    rank_by_levels,
 )
 from crashlens.plans.analyses import speeding_keys, top_vehicle_colors
 from crashlens.sources.tables import UNIT_KEY
@@ -66,6 +67,16 @@ def unit_casualties(units: DataFrame) -> DataFrame:
     )
 
 
+def distinct_units_of(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """The de-duplicated units that have one of the given persons.
+
+    Other units are left out before the full-row comparison, which is the widest
+    shuffle. For analyses that join units with selected persons only.
+    """
+    keys = drop_null_keys(persons, UNIT_KEY).select(*UNIT_KEY).distinct()
+    return distinct_units(units.join(keys, list(UNIT_KEY), "left_semi").select(*units.columns))
+
+
 def units_with_damages(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Every unit paired with each damaged-property record of its crash (inner join on crash id)."""
     left = units.select("crash_id", "unit_nbr", "veh_make_id")
@@ -122,7 +133,7 @@ def speeding_units(units: DataFrame, charges: DataFrame, text: str = X.SPEED) ->
 def speeding_units_by_state(units: DataFrame, charges: DataFrame, text: str = X.SPEED) -> DataFrame:
     """Distinct speeding unit keys per licence state, ranked (raw or de-duplicated units)."""
     rows = speeding_units(units, charges, text).select(c("veh_lic_state_id").alias("state"), *UNIT_KEY)
-    return with_rank(count_distinct_by(rows, ["state"], list(UNIT_KEY), "unit_count"), "unit_count")
+    return rank_by_levels(count_distinct_by(rows, ["state"], list(UNIT_KEY), "unit_count"), "unit_count")
 
 
 def distinct_crash_states(units: DataFrame) -> DataFrame:

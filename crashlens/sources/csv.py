@@ -15,6 +15,9 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A text that no file holds. With it as the marker of NULL, an empty field is NULL and a quoted empty one is empty text.
+_NO_TEXT = "\uffff\ufffe"
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -25,21 +28,24 @@ _CSV_OPTIONS = {
 
 
 def read_text_csv(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read CSV with a header; every column is nullable text, bound by header name.
 
     With `columns`, the result has exactly those columns in that order, looked
     up by name (case-insensitively) whatever order the file uses; a missing one
-    raises an error naming it. `multi_line=True` accepts quoted values spanning
-    lines, at the price of reading each file in one task; leave it off for
-    large single-line extracts so that Spark can split files.
+    raises an error naming it. An empty field is NULL, a quoted empty one is
+    empty text. Quoted values may span lines, for which each file is read in one
+    task; `multi_line=False` lets Spark split large files that are known to have
+    no line breaks within values.
     """
     df = (
         spark.read.options(**_CSV_OPTIONS)
         .option("inferSchema", "false")
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "FAILFAST")
+        .option("nullValue", _NO_TEXT)
+        .option("emptyValue", "")
         .csv(path)
     )
     if columns is None:

@@ -80,3 +80,10 @@ def test_known_excludes_null_and_marker(spark):
     assert one(spark, X.known("v"), "NA") is False
     assert one(spark, X.known("v"), None) is False
     assert one(spark, X.known("v"), "na") is True
+
+
+def test_only_decimal_numbers_are_counts(spark):
+    texts = ["1d", "0x1p3", "NaN", "inf", "1e3", "", "NA", None, "1.0", " 2", "-3", ".5", "7."]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    values = [r.v for r in df.select("i", X.text_number("t").alias("v")).orderBy("i").collect()]
+    assert values == [None] * 8 + [1.0, 2.0, -3.0, 0.5, 7.0]

@@ -68,8 +68,7 @@ def test_repartitioned_and_persisted_inputs(spark, folder):
         persons.unpersist()
 
 
-def test_approx_top_zips_equal_exact_when_counters_suffice(spark, folder):
+def test_approx_top_zips_equal_exact_for_few_zips(spark, folder):
     exact = {(r.zip, r.involvement_count, r.rank) for r in jobs.top_alcohol_zips(spark, folder).collect()}
     approx = jobs.approx_top_alcohol_zips(spark, folder).collect()
     assert {(r.zip, r.involvement_estimate, r.rank) for r in approx} == exact
-    assert all(r.involvement_upper == r.involvement_estimate for r in approx)

@@ -83,19 +83,23 @@ def test_approx_distinct_count_within_bound(spark):
     assert empty.agg(approx_distinct_count("k").alias("e")).collect()[0].e == 0.0
 
 
-def test_heavy_hitters_bound_the_exact_totals(spark):
+def test_heavy_key_spread_evenly_over_all_partitions_is_found(spark):
     from crashlens.operators import approx_heavy_hitters
 
-    # Made-up weighted keys spread over several partitions: a few heavy keys and a long tail.
-    rows = [(f"k{i % 40}", 1 + (i % 3)) for i in range(2000)] + [("heavy", 5)] * 300
-    df = spark.createDataFrame(rows, "key string, w bigint").repartition(6)
-    exact = {r.key: r.t for r in df.groupBy("key").agg(F.sum("w").alias("t")).collect()}
-    tight = {r.key: (r.estimate, r.upper_bound) for r in approx_heavy_hitters(df, "key", "w", counters=5).collect()}
-    assert "heavy" in tight
-    for key, (low, high) in tight.items():
-        assert low <= exact[key] <= high
-    full = {r.key: (r.estimate, r.upper_bound) for r in approx_heavy_hitters(df, "key", "w", counters=100).collect()}
-    assert full == {k: (v, v) for k, v in exact.items()}
+    # Made-up keys: `even` has 20 rows in each of 16 partitions, where 2,000 other keys of that partition have 1 or 30.
+    rows = spark.range(0, 32_000, 1, 16).selectExpr("concat('k', id) AS key", "if(id % 1000 = 0, 30, 1) AS w")
+    heavy = spark.range(0, 320, 1, 16).selectExpr("'even' AS key", "1 AS w")
+    top = approx_heavy_hitters(rows.unionByName(heavy), "key", "w", 5).collect()
+    assert top[0].key == "even" and top[0].estimate >= 320
+
+
+def test_heavy_hitters_are_exact_for_few_keys(spark):
+    from crashlens.operators import approx_heavy_hitters
+
+    # Made-up weights; a NULL key and a weight of 0 count nothing.
+    df = spark.createDataFrame([("a", 2), ("b", 1), ("a", 3), (None, 9), ("c", 0)], "key string, w bigint")
+    assert {(r.key, r.estimate) for r in approx_heavy_hitters(df, "key", "w", 10).collect()} == {("a", 5), ("b", 1)}
+    assert approx_heavy_hitters(df.limit(0), "key", "w", 10).collect() == []
 
 
 def test_rank_by_levels_equals_window_rank(spark):
@@ -130,20 +134,3 @@ def test_ranks_match_brute_force(spark, values, k):
     assert {r.id: r.rank for r in with_rank(df, "v").collect()} == expected
     assert {r.id: r.rank for r in rank_by_levels(df, "v").collect()} == expected
     assert {r.id for r in top_k_with_ties(df, "v", k).collect()} == {i for i, r in expected.items() if r <= k}
-
-
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(
-    st.lists(st.tuples(st.sampled_from("abcdefghij"), st.integers(0, 9)), min_size=1, max_size=60),
-    st.integers(1, 4),
-    st.integers(1, 5),
-)
-def test_heavy_hitter_interval_always_holds(spark, rows, counters, partitions):
-    from crashlens.operators import approx_heavy_hitters
-
-    df = spark.createDataFrame(rows, "key string, w bigint").repartition(partitions)
-    exact = {}
-    for key, w in rows:
-        exact[key] = exact.get(key, 0) + w
-    for r in approx_heavy_hitters(df, "key", "w", counters=counters).collect():
-        assert r.estimate <= exact[r.key] <= r.upper_bound

@@ -8,7 +8,6 @@ import io
 import pytest
 
 from crashlens import jobs
-from crashlens.operators import join_lookup
 from tests.conftest import data_root
 
 # Jobs that write outputs or run streams are checked by their own tests.
@@ -67,11 +66,19 @@ def test_speeding_makes_broadcasts_both_lookups(spark, folder):
     assert plan.count("BroadcastHashJoin LeftSemi") >= 2
 
 
-def test_lookup_over_the_limit_gets_no_broadcast_hint(spark):
-    fact = spark.range(100).withColumnRenamed("id", "k")
-    lookup = spark.range(50).withColumnRenamed("id", "k")
-    small = plan_text(join_lookup(fact, lookup, "k", max_broadcast_rows=50), mode="extended")
-    large = plan_text(join_lookup(fact, lookup, "k", max_broadcast_rows=10), mode="extended")
-    assert "strategy=broadcast" in small
-    assert "strategy=broadcast" not in large
-    assert join_lookup(fact, lookup, "k", max_broadcast_rows=10).count() == 50
+def test_left_and_anti_joins_scan_units_once(spark, folder):
+    for job in (
+        jobs.units_without_damage_records,
+        jobs.unit_person_left,
+        jobs.insured_damage_no_property,
+        jobs.insured_damage_crashes_by_state,
+    ):
+        locations = [line for line in plan_text(job(spark, folder)).splitlines() if "Location" in line and "units" in line]
+        assert len(locations) == 1, job.__name__
+
+
+def test_units_are_filtered_before_they_are_deduplicated(spark, folder):
+    for job in (jobs.killed_persons_by_body_style, jobs.top_alcohol_zips, jobs.alcohol_positive_zip_counts):
+        plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        distinct = plan.index("contrib_factr_1_id", plan.index("Aggregate [", plan.index("Join Inner")))
+        assert "Join LeftSemi" in plan[distinct:], job.__name__

@@ -58,6 +58,14 @@ def test_single_csv_overwrites_and_round_trips(spark, scratch_dir):
     assert as_bag(back) == as_bag([('say "q"', " lead", "3"), ("007", "trail ", "4")])
 
 
+def test_csv_keeps_line_breaks_and_tells_empty_text_from_null(spark, scratch_dir):
+    out = str(Path(scratch_dir) / "odd-texts")
+    # Made-up texts with line breaks.
+    rows = [("a\nb", "1"), ("", "2"), (None, "3"), ("c\r\n\"d\",", "4")]
+    write_single_csv(spark.createDataFrame(rows, "text string, n string"), out)
+    assert as_bag(read_text_csv(spark, out).collect()) == as_bag(rows)
+
+
 def test_text_lines_overwrite(spark, scratch_dir):
     out = str(Path(scratch_dir) / "lines")
     write_lines(spark.createDataFrame([("one",), ("two",)], "line string"), "line", out)
