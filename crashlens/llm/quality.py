@@ -162,7 +162,11 @@ def fit_quality_forest(docs: DataFrame, labels: DataFrame, trees: int = 100, tre
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rows = written(with_text_column(docs.select("doc_id", "text"), "rules", STATISTICS, rule_statistics).where(~base_failed("rules")).select("doc_id", "rules").join(known, "doc_id").select("doc_id", "quality", "rules.*"))
     box = rows.agg(*(f(c) for f in (F.min, F.max) for c in SHARES)).first()
-    sample = rows.where("quality = 1").orderBy(F.xxhash64("doc_id"), *SHARES).limit(trees * tree_rows).select(*SHARES).toPandas().to_numpy(np.float64)
+    good = rows.where("quality = 1")
+    # Each partition sends a little over its share of the sample, not a whole sample.
+    share = 1.5 * trees * tree_rows / max(good.count(), 1)
+    order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    sample = good.where(order < int(min(share, 1.0) * (1 << 30))).orderBy(order, *SHARES).limit(trees * tree_rows).select(*SHARES).toPandas().to_numpy(np.float64)
     if not len(sample):
         return Forest(np.zeros((1, 4), np.int64), np.zeros((1, 4)), np.ones((1, 4)), 1.0)
     forest = grow_forest(sample, np.array(box[: len(SHARES)]), np.array(box[len(SHARES) :]), trees, tree_rows)
