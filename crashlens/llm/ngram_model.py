@@ -14,7 +14,6 @@ probability goes to all words by how common these are.
 
 from __future__ import annotations
 
-import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator

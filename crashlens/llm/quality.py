@@ -78,7 +78,7 @@ def rule_statistics(texts: pa.Array) -> pa.Array:
         n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
         np.sqrt(n_symbols / whole), n_dup_lines / (n_lines + SMOOTH), chars / whole,
         np.sqrt(count(_UPPER[data]) / chars), np.sqrt(count(_MARKS[data]) / whole), np.sqrt(count(_STOPS[data]) / whole),
-    )
+    )
     return pa.StructArray.from_arrays([pa.array(v.astype(np.int64) if i < len(COUNTS) else v.astype(np.float64)) for i, v in enumerate(values)], list(STATISTICS.names))
 
 
