@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.functions import is_car
 from crashlens.plans import analyses as A
 from crashlens.plans import breakdowns as B
+from crashlens.plans import offences as O
 from crashlens.plans import quality as Q
+from crashlens.plans import register as G
 from crashlens.plans import report as R
 from crashlens.plans import rows as W
 from crashlens.plans import summaries as S
@@ -193,6 +195,14 @@ def approx_crashes_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.approx_crashes_per_state(_t(spark, data_dir, "units"))
 
 
+def charges_filed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.charges_filed_together(_t(spark, data_dir, "charges"))
+
+
+def crash_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.crash_time_profile(_t(spark, data_dir, "reports"), _t(spark, data_dir, "persons"))
+
+
 # --- row-level views ----------------------------------------------------------
 
 
@@ -325,6 +335,32 @@ def crash_report(
     return R.crash_report(load_tables(spark, data_dir, partitions=partitions), out)
 
 
+# The report seen from the other side: women killed, men's top state, police motorcycles too, wider rankings.
+WIDER_REPORT = {
+    "fatal_crashes_by_gender": {"gender": "FEMALE"},
+    "units_by_body_style": {"body_styles": ("MOTORCYCLE", "POLICE MOTORCYCLE")},
+    "top_state_by_gender": {"gender": "MALE"},
+    "makes_by_casualties": {"first": 1, "last": 10},
+    "top_ethnicity_by_body_style": {"k": 2},
+    "top_alcohol_zips": {"k": 10},
+    "insured_damage_no_property": {"damage_pattern": "[6-9]"},
+    "top_speeding_makes": {"k": 10},
+}
+
+
+def crash_report_parameters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    partitions: int | None = None,
+    parameters: dict[str, dict] = WIDER_REPORT,
+) -> DataFrame:
+    """The report with other `parameters` than the defaults; returns the written answers, read back."""
+    out = out_dir or fresh_folder(spark, "crash-report")
+    R.crash_report(load_tables(spark, data_dir, partitions=partitions), out, parameters=parameters)
+    return R.read_answers(spark, out)
+
+
 def crash_report_from_extract(spark: SparkSession, extract_dir: str, out_dir: str) -> DataFrame:
     """The report over a CSV extract delivery (`Units_use.csv`, `Primary_Person_use.csv`, ...)."""
     return R.crash_report(load_extract(spark, extract_dir), out_dir)
@@ -351,6 +387,22 @@ def fatal_crash_stream_count(spark: SparkSession, data_dir: str, work_dir: str |
     return read_count(spark, f"{work}/count")
 
 
+def crash_register_update(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from crashlens.streaming import read_arriving, read_register, update_register
+
+    work = work_dir or fresh_folder(spark, "register")
+    update_register(read_arriving(spark, data_dir, "reports"), work)
+    return read_register(spark, work)
+
+
+def crash_hours_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from crashlens.streaming import count_crash_hours, read_arriving, read_crash_hours
+
+    work = work_dir or fresh_folder(spark, "crash-hours")
+    count_crash_hours(read_arriving(spark, data_dir, "reports"), work)
+    return read_crash_hours(spark, work)
+
+
 def crash_report_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     from crashlens.streaming import refresh_crash_report
 

@@ -18,6 +18,7 @@ raised to the caller.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,11 +66,25 @@ def body_style_line(df: DataFrame, body_styles=("MOTORCYCLE",)) -> Column:
 
 
 def state_line(df: DataFrame, gender: str = "FEMALE") -> Column:
+    r"""The sentence for the top state; backslashes and line breaks in it are escaped, and NULL is `\N`."""
+    state = F.replace(df["state"], F.lit("\\"), F.lit("\\\\"))
+    state = F.replace(F.replace(state, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
     return F.format_string(
-        f"State %s has the most crashes involving a {gender} person: %d", df["state"], df["crash_count"]
+        f"State %s has the most crashes involving a {gender} person: %d",
+        F.coalesce(state, F.lit("\\N")),
+        df["crash_count"],
     )
 
 
+def _state_text(escaped: Column) -> Column:
+    """The state that `state_line` escaped."""
+    plain = F.transform(
+        F.split(escaped, r"\\\\"),
+        lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")),
+    )
+    return F.when(escaped != "\\N", F.array_join(plain, "\\"))
+
+
 def insured_damage_line(df: DataFrame, damage_pattern: str | None = None) -> Column:
     return F.format_string(
         "Crashes with an insured, heavily damaged car and no damaged-property record: %d", df["crash_count"]
@@ -225,6 +240,38 @@ def report_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return out
 
 
+def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All answers of a report folder in one table, one row per result row.
+
+    Columns: analysis; body_style, for the ethnicities only; item, the state, make,
+    ethnicity or ZIP that the row is about; value, the count or casualties; and rank.
+    What an analysis lacks is NULL.
+    """
+    none = F.lit(None).cast("string")
+    frames = []
+    for name in REPORT_ORDER:
+        path = f"{out_dir.rstrip('/')}/{name}"
+        if name in ANSWER_NAMES:
+            written = read_lines(spark, path)
+            state = F.regexp_extract("line", r"(?s)^State (.*) has the most crashes involving a ", 1)
+            body_style, item = none, _state_text(state) if name == "top_state_by_gender" else none
+            value, rank = F.regexp_extract("line", r": ([0-9]+)\z", 1), none
+        else:
+            written = read_text_csv(spark, path)
+            item, value, rank = (c(k) for k in written.columns[-3:])
+            body_style = c("body_style") if "body_style" in written.columns else none
+        frames.append(
+            written.select(
+                F.lit(name).alias("analysis"),
+                body_style.alias("body_style"),
+                item.alias("item"),
+                value.cast("bigint").alias("value"),
+                rank.cast("bigint").alias("rank"),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
 __all__ = [
     "ANSWER_NAMES",
     "REPORT_ORDER",
@@ -232,6 +279,7 @@ __all__ = [
     "answer_lines",
     "crash_report",
     "load_summary",
+    "read_answers",
     "report_counts",
     "shared_inputs",
     "write_answer_lines",

@@ -1,4 +1,4 @@
-"""Loading the five crash tables.
+"""Loading the five crash tables and the report log.
 
 Tables are read by column name, never by position: extracts may carry extra
 columns in any order, and header case varies between deliveries, so names are
@@ -18,7 +18,7 @@ from crashlens.sources.csv import read_text_csv
 
 TABLE_NAMES = ("units", "persons", "damages", "restrictions", "charges")
 
-# Columns the eight standard analyses read, per table.
+# Columns that a table must have: those that the standard analyses or the crash register read.
 REQUIRED_COLUMNS = {
     "units": (
         "crash_id",
@@ -45,6 +45,7 @@ REQUIRED_COLUMNS = {
     "damages": ("crash_id",),
     "restrictions": ("crash_id", "unit_nbr", "drvr_lic_restric_id"),
     "charges": ("crash_id", "unit_nbr", "charge"),
+    "reports": ("report_id", "crash_id", "report_kind", "crash_time", "received_time"),
 }
 
 # Declared column types of the extract files, used where files are read as a
@@ -65,6 +66,7 @@ TABLE_SCHEMAS = {
     "damages": "crash_id BIGINT, damaged_property STRING",
     "restrictions": "crash_id BIGINT, unit_nbr INT, prsn_nbr INT, drvr_lic_restric_id STRING",
     "charges": "crash_id BIGINT, unit_nbr INT, prsn_nbr INT, charge STRING, citation_nbr STRING",
+    "reports": "report_id BIGINT, crash_id BIGINT, report_kind STRING, crash_time STRING, received_time STRING",
 }
 
 # File names of the five tables in a CSV extract delivery.

@@ -7,14 +7,19 @@ from crashlens.streaming.ingest import (
     read_count,
     running_fatal_crash_count,
 )
+from crashlens.streaming.report_log import count_crash_hours, read_crash_hours, read_register, update_register
 from crashlens.streaming.report_refresh import ingest_new_files, refresh_crash_report
 
 __all__ = [
     "append_new_distinct_rows",
     "append_rows",
+    "count_crash_hours",
     "ingest_new_files",
     "read_arriving",
     "read_count",
+    "read_crash_hours",
+    "read_register",
     "refresh_crash_report",
     "running_fatal_crash_count",
+    "update_register",
 ]

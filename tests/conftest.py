@@ -15,7 +15,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("units", "persons", "damages", "restrictions", "charges")
+TABLES = ("units", "persons", "damages", "restrictions", "charges", "reports")
 
 
 def data_root() -> Path:

@@ -134,3 +134,20 @@ def test_rerun_replaces_a_broken_output_folder(spark, scratch_dir):
     again = {r.analysis: r.row_count for r in R.crash_report(load_tables(spark, data), str(out)).collect()}
     assert again == first
     assert not (out / "top_alcohol_zips" / "part-99999-stray.csv").exists()
+
+
+def test_answers_read_back_exactly(spark, scratch_dir):
+    # Made-up states that a line of text cannot hold as they are.
+    for number, state in enumerate([None, "", "null", "\\N", "a\\nb\\", 'two\nlines\r " x ']):
+        df = spark.createDataFrame([(state, 3)], "state string, crash_count long")
+        line = df.select(R.state_line(df).alias("line"))
+        out = f"{scratch_dir}/{number}"
+        for name in R.REPORT_ORDER:
+            if name in R.ANSWER_NAMES:
+                R.write_answer_lines(line, f"{out}/{name}")
+            else:
+                R.write_single_csv(spark.createDataFrame([(state, 7, 1)], "make string, n long, rank long"), f"{out}/{name}")
+        answers = {r.analysis: (r["item"], r.value, r.rank) for r in R.read_answers(spark, out).collect()}
+        assert answers["top_state_by_gender"] == (state, 3, None)
+        assert answers["top_speeding_makes"] == (state, 7, 1)
+        assert answers["fatal_crashes_by_gender"] == (None, 3, None)
