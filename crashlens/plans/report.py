@@ -17,6 +17,7 @@ raised to the caller.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -45,16 +46,18 @@ TABLE_RESULT_NAMES = (
     "top_alcohol_zips",
     "top_speeding_makes",
 )
-REPORT_ORDER = (
-    "fatal_crashes_by_gender",
-    "units_by_body_style",
-    "top_state_by_gender",
-    "makes_by_casualties",
-    "top_ethnicity_by_body_style",
-    "top_alcohol_zips",
-    "insured_damage_no_property",
-    "top_speeding_makes",
-)
+# The tables that each analysis reads, in the order of its arguments.
+ANALYSIS_TABLES = {
+    "fatal_crashes_by_gender": ("persons",),
+    "units_by_body_style": ("units",),
+    "top_state_by_gender": ("units", "persons"),
+    "makes_by_casualties": ("units",),
+    "top_ethnicity_by_body_style": ("units", "persons"),
+    "top_alcohol_zips": ("units", "persons"),
+    "insured_damage_no_property": ("units", "damages"),
+    "top_speeding_makes": ("units", "restrictions", "charges"),
+}
+REPORT_ORDER = tuple(ANALYSIS_TABLES)
 
 
 def fatal_line(df: DataFrame, gender: str = "MALE", severity: str = "KILLED") -> Column:
@@ -167,6 +170,7 @@ def crash_report(
     units_are_distinct: bool = False,
     reliable: bool = False,
     parameters: dict[str, dict] | None = None,
+    only: Sequence[str] = REPORT_ORDER,
 ) -> DataFrame:
     """Run the eight standard analyses once and write each answer under `out_dir/<analysis>`.
 
@@ -181,7 +185,8 @@ def crash_report(
     finish. `units_are_distinct` declares that `tables.units` holds no exact
     copies (as a de-duplicating ingest guarantees), which skips the widest
     shuffle. `reliable` checkpoints the shared inputs instead of caching them
-    (see `shared_inputs`). Returns one row per analysis: its name and the
+    (see `shared_inputs`). `only` names the analyses to run where the folder holds
+    answers of all others already. Returns one row per analysis: its name and the
     number of result rows written, read back from the outputs.
     """
     spark = tables.units.sparkSession
@@ -190,16 +195,7 @@ def crash_report(
     unknown = {*(parameters or {})} - {*REPORT_ORDER}
     if unknown:
         raise ValueError(f"the report has no analysis {min(unknown)!r}")
-    inputs = {
-        "fatal_crashes_by_gender": (persons,),
-        "units_by_body_style": (units,),
-        "top_state_by_gender": (units, persons),
-        "insured_damage_no_property": (units, tables.damages),
-        "makes_by_casualties": (units,),
-        "top_ethnicity_by_body_style": (units, persons),
-        "top_alcohol_zips": (units, persons),
-        "top_speeding_makes": (units, tables.restrictions, tables.charges),
-    }
+    inputs = {**dict(tables.items()), "units": units, "persons": persons}
     lines = {
         "fatal_crashes_by_gender": fatal_line,
         "units_by_body_style": body_style_line,
@@ -209,7 +205,7 @@ def crash_report(
 
     def write(name: str) -> None:
         own = (parameters or {}).get(name, {})
-        result = getattr(A, name)(*inputs[name], **own)
+        result = getattr(A, name)(*(inputs[t] for t in ANALYSIS_TABLES[name]), **own)
         if name in lines:
             write_lines(result, lines[name](result, **own).alias("line"), f"{out}/{name}")
         else:
@@ -218,7 +214,7 @@ def crash_report(
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for future in [pool.submit(write, name) for name in REPORT_ORDER]:
+            for future in [pool.submit(write, name) for name in only]:
                 future.result()
     finally:
         units.unpersist()
@@ -273,6 +269,7 @@ def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "ANALYSIS_TABLES",
     "ANSWER_NAMES",
     "REPORT_ORDER",
     "TABLE_RESULT_NAMES",

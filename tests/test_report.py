@@ -151,3 +151,21 @@ def test_answers_read_back_exactly(spark, scratch_dir):
         assert answers["top_state_by_gender"] == (state, 3, None)
         assert answers["top_speeding_makes"] == (state, 7, 1)
         assert answers["fatal_crashes_by_gender"] == (None, 3, None)
+
+
+def test_refresh_redoes_only_answers_whose_tables_grew(spark, scratch_dir):
+    root = Path(scratch_dir)
+    landing, store, out = root / "landing", str(root / "store"), root / "report"
+    parts = lambda name: {p.name for p in (out / name).iterdir() if p.name.startswith("part-")}
+    before: dict[str, set] = {}
+    # The tables arrive one after another; those still missing count as empty.
+    for table, df in crash_tables(spark).items():
+        df.coalesce(1).write.parquet(str(landing / f"{table}.parquet"))
+        refresh_crash_report(spark, str(landing), store, str(out)).collect()
+        now = {name: parts(name) for name in R.REPORT_ORDER}
+        if before:
+            assert {n for n in now if now[n] != before[n]} == {n for n in now if table in R.ANALYSIS_TABLES[n]}
+        before = now
+    batch = str(root / "batch")
+    R.crash_report(load_tables(spark, str(landing)), batch)
+    assert as_bag(R.read_answers(spark, str(out)).collect()) == as_bag(R.read_answers(spark, batch).collect())
