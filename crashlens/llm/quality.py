@@ -22,8 +22,8 @@ REPEAT_WINDOW = 5
 SMOOTH = 20
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: What the forest sees: shares of the words, lines or characters, most as square roots, which spread small ones apart.
-#: Repeated words have a fixed limit and are left to it.
-SHARES = ("symbol_share", "dup_line_share", "word_length", "upper_share", "mark_share", "stop_share")
+#: Repeated runs of words have a fixed limit and are left to it; a word said twice in a row is a stutter.
+SHARES = ("symbol_share", "dup_line_share", "word_length", "upper_share", "mark_share", "stop_share", "stutter_share")
 STATISTICS = StructType([*(StructField(c, LongType()) for c in COUNTS), *(StructField(c, DoubleType()) for c in SHARES)])
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -63,9 +63,11 @@ def rule_statistics(texts: pa.Array) -> pa.Array:
     n_dup_lines = np.bincount(of[later], minlength=documents)
     n_lines = np.bincount(of, minlength=documents)
 
-    windows = window_hashes(word_hashes(words), REPEAT_WINDOW)
+    hashes, document = word_hashes(words), words.document
+    stutters = np.flatnonzero((hashes[1:] == hashes[:-1]) & (document[1:] == document[:-1]))
+    n_stutters = np.bincount(document[stutters], minlength=documents)
+    windows = window_hashes(hashes, REPEAT_WINDOW)
     inside = np.flatnonzero(whole_windows(words, REPEAT_WINDOW))
-    document = words.document
     _, repeated = _later_copies(windows[inside] + document[inside].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     covered = np.zeros(len(words.start), bool)
     for ahead in range(REPEAT_WINDOW):
@@ -77,7 +79,7 @@ def rule_statistics(texts: pa.Array) -> pa.Array:
     values = (
         n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
         np.sqrt(n_symbols / whole), n_dup_lines / (n_lines + SMOOTH), chars / whole,
-        np.sqrt(count(_UPPER[data]) / chars), np.sqrt(count(_MARKS[data]) / whole), np.sqrt(count(_STOPS[data]) / whole),
+        np.sqrt(count(_UPPER[data]) / chars), np.sqrt(count(_MARKS[data]) / whole), np.sqrt(count(_STOPS[data]) / whole), np.sqrt(n_stutters / whole),
     )
     return pa.StructArray.from_arrays([pa.array(v.astype(np.int64) if i < len(COUNTS) else v.astype(np.float64)) for i, v in enumerate(values)], list(STATISTICS.names))
 
