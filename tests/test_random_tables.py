@@ -15,7 +15,7 @@ import pytest
 
 from crashlens import jobs
 from crashlens.plans import sql_definition, sql_definition_names
-from crashlens.sources.tables import TABLE_NAMES, TABLE_SCHEMAS, column_names
+from crashlens.sources.tables import TABLE_SCHEMAS, column_names
 from tests.conftest import as_bag, duck_rows
 
 VOCAB = {
@@ -58,6 +58,9 @@ VOCAB = {
     "drvr_lic_restric_id": ["NONE", "UNLICENSED", "unlicensed", "UNLICENSED ", "NA", None],
     "charge": ["UNSAFE SPEED", "FAILED TO CONTROL SPEED", "speeding", "Speeding over limit", "NO LICENSE", None],
     "citation_nbr": ["C1", "C2", None],
+    "report_kind": ["NEW", "NEW", "AMENDED", "WITHDRAWN", "Amended", None],
+    "crash_time": ["2018-01-09 17:42:00", "2018-01-10 00:00:00", "2018-02-30 10:00:00", "9.1.2018 17:42", "NA", "", None],
+    "received_time": ["2018-01-09 17:42:00", "2018-01-19 17:42:00", "2018-01-20 00:00:01", "2018-01-09", "UNKNOWN", None],
 }
 
 
@@ -66,6 +69,8 @@ def _value(rng: random.Random, column: str):
         return rng.choice([None] + [1] * 12 + list(range(2, 14)))
     if column in ("unit_nbr", "prsn_nbr"):
         return rng.choice([None, 1, 1, 2, 3])
+    if column == "report_id":
+        return rng.randint(1, 60)
     return rng.choice(VOCAB[column])
 
 
@@ -81,8 +86,8 @@ def _table(rng: random.Random, table: str, rows: int):
 def random_folder(request, spark, tmp_path_factory):
     rng = random.Random(request.param)
     folder: Path = tmp_path_factory.mktemp(f"random-{request.param}")
-    sizes = {"units": 120, "persons": 110, "damages": 25, "restrictions": 90, "charges": 80}
-    for table in TABLE_NAMES:
+    sizes = {"units": 120, "persons": 110, "damages": 25, "restrictions": 90, "charges": 80, "reports": 90}
+    for table in sizes:
         df = spark.createDataFrame(_table(rng, table, sizes[table]), TABLE_SCHEMAS[table])
         df.coalesce(1).write.parquet(str(folder / f"{table}.parquet"))
     return folder
