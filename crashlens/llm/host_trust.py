@@ -26,7 +26,6 @@ RULES = (
 ROUNDS = 10
 #: The share of a host's score that moves on over its links in each round; the rest comes from its own seed.
 DAMPING = 0.85
-LEAST_DISTRUST = 1e-9
 
 
 def lower_ascii(text: Column) -> Column:
@@ -97,6 +96,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     scores = spread(host_links(own), seeds)
     distrust = F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0))
     trust = F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0.0))
-    bad = scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")).where((F.col("distrust") > F.col("trust")) & (F.col("distrust") > LEAST_DISTRUST))
+    bad = scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")).where("distrust > trust")
     found = judged.drop("html").join(bad.select("host", F.lit("block").alias("found")), "host", "left")
     return found.select("page_id", "host", "path", "chosen.rule", F.coalesce("chosen.verdict", "found", F.lit("allow")).alias("verdict"))
