@@ -23,7 +23,8 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-ROUNDS = 10
+#: Scores are settled when a round changes them by less than this share of all there is.
+SETTLED = 1e-4
 #: The share of a host's score that moves on over its links in each round; the rest comes from its own seed.
 DAMPING = 0.85
 
@@ -63,12 +64,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionByName(family).where("from_host != '' AND to_host != '' AND from_host != to_host").groupBy("from_host", "to_host").agg(F.sum("links").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, settled: float = SETTLED, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of trust along the links and of distrust against them.
 
     seeds: host, kind (`trust` or `distrust`) and weight. Returns host, kind and
-    score for all hosts that a seed reaches. Each round is written to the
-    checkpoint folder, so a lost executor costs one round at most.
+    score for all hosts that a seed reaches. Rounds go on until they reach no new
+    host and the scores are settled. Each is written to the checkpoint folder, so a
+    lost executor costs one round at most.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("from_host").alias("host"), F.col("to_host").alias("next"), "links")
     ways = ways.unionByName(links.select(F.lit("distrust").alias("kind"), F.col("to_host").alias("host"), F.col("from_host").alias("next"), "links"))
@@ -77,10 +79,15 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: fl
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = written(seeds.groupBy("kind", "host").agg(F.sum("weight").alias("weight")).join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")))
     again, scores = start.withColumn("score", F.col("score") * (1 - damping)), start
-    for _ in range(rounds):
+    while True:
         moved = scores.join(ways, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = written(moved.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score")))
-    return scores
+        now = moved.unionByName(again).withColumn("before", F.lit(0.0))
+        now = now.unionByName(scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before")))
+        now = written(now.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
+        change, reached = now.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.count_if((F.col("before") == 0) & (F.col("score") > 0))).first()
+        scores = now.drop("before")
+        if not reached and (change or 0.0) <= settled:
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
