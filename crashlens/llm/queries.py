@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crashlens.llm import byte_bpe, decontaminate, host_trust, licences, ngram_model, passages, quality, reshard, simhash, warc
+from crashlens.llm import byte_bpe, decontaminate, host_trust, licences, ngram_model, passages, prefix_hashes, quality, reshard, simhash, warc
 from crashlens.sources.folders import fresh_folder
 
 
@@ -117,3 +117,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     model = ngram_model.train(docs.where(~held_out))
     return ngram_model.with_scores(docs, model).select("doc_id", held_out.alias("held_out"), "scores.n_tokens", "scores.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "scores.base_score", "scores.score")
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they show these and the next document to be."""
+    return prefix_hashes.compare_with_next(_table(spark, data_dir, "documents"))
