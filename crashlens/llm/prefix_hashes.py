@@ -29,6 +29,8 @@ MODULI = ((2**31 - 1, 1_103_515_245), (2**31 - 19, 1_597_334_677))
 #: Characters before a place that decide whether a fingerprint keeps it, and how many places it keeps.
 CONTEXT = 12
 PLACES = 24
+#: In texts of up to so many characters, every character can end a place.
+SHORT = 500
 BLOCK_BYTES = 1 << 18
 _HEAD = np.dtype([("digest", "<u8"), ("chars", "<u4"), ("whole", "<u4")])
 _PLACE = np.dtype([("name", "<u2"), ("at", "<u4"), ("prefix", "<u4")])
@@ -89,8 +91,9 @@ def fingerprints(texts: Sequence[str], places: int = PLACES) -> list[str]:
     head = np.zeros(len(texts), _HEAD)
     head["chars"], head["whole"] = size, hashes.part(first[:-1], first[1:])
     head["digest"] = [xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass")) for t in texts]
-    # Places end at an eighth of all characters, spaces among them, and are named by what stands before them. The least names are kept.
-    end = np.flatnonzero(codes & 7 == 0) + 1
+    # Places end at an eighth of all characters, spaces among them, in short texts at any. What stands before them is their
+    # name, and those with the least names are kept.
+    end = np.flatnonzero((codes & 7 == 0) | np.repeat(size <= SHORT, size)) + 1
     cut = np.searchsorted(end, first, side="right")
     owner = np.repeat(np.arange(len(texts)), np.diff(cut))
     name = mix(hashes.part(np.maximum(first[owner], end - CONTEXT), end))
