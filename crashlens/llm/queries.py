@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crashlens.llm import byte_bpe, decontaminate, host_trust, licences, ngram_model, passages, prefix_hashes, quality, reshard, simhash, warc
+from crashlens.llm import byte_bpe, decontaminate, host_trust, licences, ngram_model, passages, prefix_hashes, quality, reshard, simhash, vector_codes, warc
+from crashlens.llm.words import written
 from crashlens.sources.folders import fresh_folder
 
 
@@ -122,3 +123,15 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they show these and the next document to be."""
     return prefix_hashes.compare_with_next(_table(spark, data_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding as a code of 16 bytes, with what is lost by that for it and for all of its label."""
+    codes = vector_codes.train_codes(_table(spark, data_dir, "embeddings"))
+    columns = "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+    if codes is None:
+        return spark.createDataFrame([], columns)
+    coded = written(vector_codes.encode(codes))
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
+    return joined.select(F.col("key").alias("vec_id"), "code", "error", "label_error", F.lit(codes.sha256()).alias("codebooks_sha256"))
