@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crashlens.llm import byte_bpe, decontaminate, host_trust, licences, ngram_model, passages, prefix_hashes, quality, reshard, simhash, vector_codes, warc
+from crashlens.llm import byte_bpe, decontaminate, host_trust, licences, ngram_model, passages, prefix_hashes, quality, reshard, simhash, source_terms, vector_codes, warc
 from crashlens.llm.words import written
 from crashlens.sources.folders import fresh_folder
 
@@ -135,3 +135,8 @@ def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
     joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
     return joined.select(F.col("key").alias("vec_id"), "code", "error", "label_error", F.lit(codes.sha256()).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's wording is from that of the other sources in its language, and its ten most unusual terms."""
+    return source_terms.audit_sources(_table(spark, data_dir, "documents"))

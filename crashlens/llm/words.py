@@ -50,6 +50,8 @@ SPACED = _alphabet(SPACES, lower=False)
 SPACED_LOWER = _alphabet(SPACES, lower=True)
 #: Lower-cased runs of letters, digits and non-ASCII characters.
 PLAIN_LOWER = _alphabet((*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)), lower=True)
+#: The same without digits.
+LETTERS_LOWER = _alphabet((*range(0x61), *range(0x7B, 0x80)), lower=True)
 
 
 @dataclass(frozen=True)
