@@ -4,8 +4,8 @@ A language's terms count if enough documents have them. They are found as an ice
 query by prefix refinement: first only the first few bytes of each term are counted, by
 the documents that have a term which starts so. No term can be in more documents than
 its start, so what is too rare is dropped, and only terms with the other starts are
-looked at again, with longer ones, until whole terms are left. Most rare terms thus
-never leave the task that reads them.
+looked at again, with longer ones and last with whole terms. Only the terms that are
+left then are counted for each source; rare ones never leave the task that reads them.
 
 Sources are compared by their smoothed shares of each term, in whole numbers, so that
 results do not depend on the order of adding up.
@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from crashlens.llm.words import LETTERS_LOWER, Words, mix, span_hashes, split_words, text_blocks, written
 
 LEAST_DOCUMENTS = 10
-#: Bytes of the starts that are counted before whole terms are.
+#: Bytes of the starts that are counted one after another, before whole terms are.
 PREFIXES = (3, 6)
+_WHOLE = 1 << 40
 TOP_TERMS = 10
 #: Starts that are common enough are marked in a table of so many bits. Two that share a bit are both kept, so a full table saves less but loses nothing.
 TABLE_BITS = 1 << 23
@@ -82,7 +83,7 @@ def common_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS, prefixes: Sequen
     is read as an empty text.
     """
     docs, tables = _read(docs), []
-    for size in prefixes:
+    for size in (*prefixes, _WHOLE):
         tables.append((size, _mark_common_starts(docs, size, tables, least)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
