@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from crashlens.llm.words import written
+from crashlens.llm.words import stored
 
 #: (host, start of the path, verdict): a rule fits its host, all subdomains of it, and paths that start so.
 RULES = (
@@ -23,8 +23,9 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-#: Scores are settled when a round changes them by less than this share of all there is.
-SETTLED = 1e-4
+#: A host passes nothing on that is less than this share of what it has passed on before.
+SETTLED = 1e-3
+STEPS = 8
 #: The share of a host's score that moves on over its links in each round; the rest comes from its own seed.
 DAMPING = 0.85
 
@@ -67,34 +68,40 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(links: DataFrame, seeds: DataFrame, settled: float = SETTLED, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of trust along the links and of distrust against them.
 
-    seeds: host, kind (`trust` or `distrust`) and weight. Returns host, kind and
-    score for all hosts that a seed reaches. Rounds go on until they reach no new
-    host and the scores are settled. Each is written to the checkpoint folder, so a
-    lost executor costs one round at most.
+    seeds: host, kind (`trust` or `distrust`) and weight. Returns host, kind and score
+    for all hosts that a seed reaches. Scores are in the seeds' weights, not shares of
+    their sum, so hosts that no way leads from or to have no bearing on each other.
+
+    Each host keeps what it has yet to pass on. It does so once that is more than
+    `settled` of what it has passed on before, so scores are within some
+    `settled / (1 - damping)` of their end, however small they are and whatever the
+    rest of the graph does. STEPS such steps are taken before the scores are written to
+    the checkpoint folder, where a lost executor's work is taken up again.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("from_host").alias("host"), F.col("to_host").alias("next"), "links")
     ways = ways.unionByName(links.select(F.lit("distrust").alias("kind"), F.col("to_host").alias("host"), F.col("from_host").alias("next"), "links"))
     out = ways.groupBy("kind", "host").agg(F.sum("links").alias("all"))
-    ways = written(ways.join(out, ["kind", "host"]).select("kind", "host", "next", (F.col("links") / F.col("all") * damping).alias("share")))
-    total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = written(seeds.groupBy("kind", "host").agg(F.sum("weight").alias("weight")).join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")))
-    again, scores = start.withColumn("score", F.col("score") * (1 - damping)), start
-    while True:
-        moved = scores.join(ways, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        now = moved.unionByName(again).withColumn("before", F.lit(0.0))
-        now = now.unionByName(scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before")))
-        now = written(now.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
-        change, reached = now.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.count_if((F.col("before") == 0) & (F.col("score") > 0))).first()
-        scores = now.drop("before")
-        if not reached and (change or 0.0) <= settled:
-            return scores
+    ways = ways.join(out, ["kind", "host"]).select("kind", "host", "next", (F.col("links") / F.col("all") * damping).alias("share"))
+    # One way more from each host to itself, without a share, carries over what it has.
+    hosts = ways.select("kind", "host").unionByName(ways.select("kind", F.col("next").alias("host"))).unionByName(seeds.select("kind", "host")).distinct()
+    ways = stored(ways.unionByName(hosts.select("kind", "host", F.col("host").alias("next"), F.lit(None).cast("double").alias("share"))))
+    scores = stored(seeds.groupBy("kind", "host").agg(F.lit(0.0).alias("score"), (F.sum("weight") * (1 - damping)).alias("waiting")))
+    moves, stays = F.col("waiting") > F.col("score") * settled, F.col("share").isNull()
+    score = F.when(stays, F.col("score") + F.when(moves, F.col("waiting")).otherwise(0.0)).otherwise(0.0)
+    waiting = F.when(stays, F.when(moves, 0.0).otherwise(F.col("waiting"))).otherwise(F.when(moves, F.col("waiting") * F.col("share")).otherwise(0.0))
+    while not scores.where(moves).isEmpty():
+        for _ in range(STEPS):
+            passed = scores.join(ways, ["kind", "host"]).select("kind", F.col("next").alias("host"), score.alias("score"), waiting.alias("waiting"))
+            scores = passed.where("score > 0 OR waiting > 0").groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("waiting").alias("waiting"))
+        scores = stored(scores)
+    return scores.select("host", "kind", (F.col("score") + F.col("waiting")).alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of every row of pages.
 
-    A url without a rule is blocked if more distrust than trust reaches its host,
-    each as a share of all there is. A host that neither reaches, and a null url or
+    A url without a rule is blocked if more distrust than trust reaches its host, both
+    in pages that rules block or allow. A host that neither reaches, and a null url or
     one without a host, is allowed.
     """
     own = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
@@ -103,6 +110,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     scores = spread(host_links(own), seeds)
     distrust = F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0))
     trust = F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0.0))
-    bad = scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")).where("distrust > trust")
+    bad = stored(scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")).where("distrust > trust"))
     found = judged.drop("html").join(bad.select("host", F.lit("block").alias("found")), "host", "left")
     return found.select("page_id", "host", "path", "chosen.rule", F.coalesce("chosen.verdict", "found", F.lit("allow")).alias("verdict"))

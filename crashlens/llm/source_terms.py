@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from crashlens.llm.words import LETTERS_LOWER, Words, mix, span_hashes, split_words, text_blocks, written
+from crashlens.llm.words import LETTERS_LOWER, Words, mark_bits, mix, span_hashes, split_words, text_blocks, written
 
 LEAST_DOCUMENTS = 10
 #: Bytes of the starts that are counted one after another, before whole terms are.
@@ -29,7 +29,6 @@ _WHOLE = 1 << 40
 TOP_TERMS = 10
 #: Starts that are common enough are marked in a table of so many bits. Two that share a bit are both kept, so a full table saves less but loses nothing.
 TABLE_BITS = 1 << 23
-_BITMAP = 1 << 15
 
 
 def _read(docs: DataFrame) -> DataFrame:
@@ -67,13 +66,7 @@ def _mark_common_starts(docs: DataFrame, size: int, tables: Sequence[tuple[int,
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(documents)], ["start", "documents"])
 
     common = docs.mapInArrow(count, "start long, documents long").groupBy("start").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least)
-    bit = F.col("start").bitwiseAND(F.lit(TABLE_BITS - 1)) + 1
-    maps = common.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    table = np.zeros(TABLE_BITS, bool)
-    for r in maps.collect():
-        begin = (r["at"] - 1) * _BITMAP
-        table[begin : begin + _BITMAP] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
-    return table
+    return mark_bits(common, "start", TABLE_BITS)
 
 
 def common_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS, prefixes: Sequence[int] = PREFIXES) -> DataFrame:

@@ -18,13 +18,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from crashlens.sources.folders import checkpoint_root
+from crashlens.sources.folders import checkpoint_root, fresh_folder
 
 BLOCK_BYTES = 4 << 20
 LONG_WORD = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xD6E8FEB86659FD93)
 _STEP = 0xF1357AEA2E62A9C5
+#: The bits in each of the maps that Spark builds.
+_BITMAP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -226,6 +228,23 @@ def written(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written as Parquet under the shared checkpoint folder and read again; unlike `written`, Spark then knows its size."""
+    folder = fresh_folder(table.sparkSession, "table")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def mark_bits(keys: DataFrame, key: str, bits: int) -> np.ndarray:
+    """A table in which the place of every key (a long) is true: its last bits, of which `bits` (a power of two) gives the number of places."""
+    place = F.col(key).bitwiseAND(F.lit(bits - 1)) + 1
+    maps = keys.groupBy(F.bitmap_bucket_number(place).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    table = np.zeros(-(-bits // _BITMAP) * _BITMAP, bool)
+    for r in maps.collect():
+        table[(r["at"] - 1) * _BITMAP : r["at"] * _BITMAP] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
+    return table[:bits]
+
+
 def free_name(docs: DataFrame, name: str) -> str:
     """`name`, lengthened until docs has no such column."""
     taken = {c.lower() for c in docs.columns}
