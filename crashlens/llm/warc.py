@@ -4,12 +4,14 @@ Reading plans one partition for each archive file. A record's headers are read
 first; filters on them are applied there, and the payload of an unwanted record is
 skipped, not read.
 
-Each record is an HTTP response, or a revisit that has only its headers and names
-the record with the same payload.
+Archives with and without gzip are read, with records of all types. Those that this
+module writes are HTTP responses, and revisits, which have only the headers and name the
+record with the same payload.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import posixpath
 import uuid
@@ -22,25 +24,32 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, IsNull, StringStartsWith, WriterCommitMessage
 
+from crashlens.llm.words import mark_bits, stored
+
 SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 #: The header that holds each column on which records can be filtered before their payloads are read.
 HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri", "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
 BATCH_BYTES = 8 << 20
 #: Shorter payloads are stored each time; a revisit record would hardly be smaller.
 LEAST_SHARED_BYTES = 1000
+ARCHIVE_BYTES = 256 << 20
+COMPRESSION = 4
+#: Payloads that occur twice are marked in a table of so many bits, by which most others are told without a join.
+TABLE_BITS = 1 << 23
 
 
-def _archive_batches(file: io.BufferedReader, wanted: Iterable[Filter], payloads: bool) -> Iterator[pa.RecordBatch]:
+def _archive_batches(file: io.BufferedIOBase, wanted: Iterable[Filter], payloads: bool) -> Iterator[pa.RecordBatch]:
     kind = pa.schema([(f.split()[0], {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[f.split()[1]]) for f in SCHEMA.split(", ")])
     rows, size = [], 0
-    while headers := _read_headers(file):
+    while (headers := _read_headers(file)) is not None:
         values = {c: headers.get(h) for c, h in HEADERS.items()}
-        end = file.tell() + int(headers["content-length"]) + 4
+        end = file.tell() + int(headers.get("content-length", 0))
         if all(_passes(f, values[f.attribute[0]]) for f in wanted):
-            http = _read_headers(file)
-            length = int(http["content-length"])
-            stored = payloads and values["record_type"] == "response"
-            rows.append((*_named(values), length, file.read(length) if stored else None))
+            # Of HTTP messages the payload is what follows their own headers; a revisit has these only, if anything.
+            http = _read_headers(file, end) if headers.get("content-type", "").startswith("application/http") else None
+            revisit, length = values["record_type"] == "revisit", end - file.tell()
+            stored = payloads and not revisit
+            rows.append((*values.values(), int((http or {}).get("content-length", length)) if revisit else length, file.read(length) if stored else None))
             size += length if stored else 0
         file.seek(end)
         if size >= BATCH_BYTES or len(rows) >= 10_000:
@@ -50,18 +59,18 @@ def _archive_batches(file: io.BufferedReader, wanted: Iterable[Filter], payloads
         yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), kind)], schema=kind)
 
 
-def _named(values: dict) -> tuple:
-    """The header columns in the schema's order; ids without their angle brackets."""
-    return tuple(values[c] for c in HEADERS)
-
+def _read_headers(file: io.BufferedIOBase, end: int | None = None) -> dict[str, str] | None:
+    """The header lines up to the next blank one or `end`, by lower-case name; None at the end of the file.
 
-def _read_headers(file: io.BufferedReader) -> dict[str, str]:
-    """The header lines up to the next blank one, by lower-case name; the first line, which has no name, is left out."""
-    found, line = {}, file.readline()
+    Blank lines before them and the first line, which has no name, are left out.
+    """
+    found = {}
+    while (line := file.readline()) and not line.strip():
+        pass
     if not line:
-        return found
-    while (line := file.readline().rstrip(b"\r\n")):
-        name, _, value = line.decode().partition(":")
+        return None
+    while (end is None or file.tell() < end) and (line := file.readline().strip()):
+        name, _, value = line.decode(errors="replace").partition(":")
         value = value.strip()
         found[name.lower()] = value[1:-1] if value[:1] == "<" else value.removeprefix("sha1:")
     return found
@@ -105,25 +114,26 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         """One partition for each archive."""
         store, folder = fs.FileSystem.from_uri(self.path)
-        return [ArchiveFile(f.path) for f in store.get_file_info(fs.FileSelector(folder)) if f.path.endswith(".warc")] or [ArchiveFile("")]
+        return [ArchiveFile(f.path) for f in store.get_file_info(fs.FileSelector(folder)) if f.path.endswith((".warc", ".warc.gz"))] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         """The wanted records of one archive."""
         if partition.path:
             store, _ = fs.FileSystem.from_uri(self.path)
             with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as file:
-                yield from _archive_batches(file, self.wanted, self.payloads)
+                records = gzip.GzipFile(fileobj=file) if partition.path.endswith(".gz") else file
+                yield from _archive_batches(records, self.wanted, self.payloads)
 
 
 @dataclass
 class Written(WriterCommitMessage):
-    """The archive that a task has finished; none if it had no rows."""
+    """The archives that a task has finished."""
 
-    name: str | None
+    names: list[str]
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Writes one archive for each task, which appears in the folder when all tasks are done."""
+    """Writes compressed archives of about ARCHIVE_BYTES, which appear in the folder when all tasks are done."""
 
     def __init__(self, options: dict) -> None:
         self.path, self.started = options["path"], f"_unfinished-{uuid.uuid4()}"
@@ -132,18 +142,22 @@ class WarcWriter(DataSourceArrowWriter):
         store.create_dir(posixpath.join(folder, self.started))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        """Writes this task's records under a name that no other attempt has."""
+        """Writes this task's records under names that no other attempt has."""
         store, folder = fs.FileSystem.from_uri(self.path)
-        name, file = f"{uuid.uuid4()}.warc", None
+        names, file = [], None
         for batch in iterator:
-            if file is None:
-                file = store.open_output_stream(posixpath.join(folder, self.started, name), buffer_size=1 << 20)
             for row in batch.to_pylist():
-                file.write(self._record(row))
-        if file is None:
-            return Written(None)
-        file.close()
-        return Written(name)
+                if file is None:
+                    names.append(f"{uuid.uuid4()}.warc.gz")
+                    file = store.open_output_stream(posixpath.join(folder, self.started, names[-1]), compression=None, buffer_size=1 << 20)
+                # Each record is compressed by itself, so that one can be read without those before it.
+                file.write(gzip.compress(self._record(row), COMPRESSION))
+                if file.tell() >= ARCHIVE_BYTES:
+                    file.close()
+                    file = None
+        if file is not None:
+            file.close()
+        return Written(names)
 
     def _record(self, row: dict) -> bytes:
         stored = row["payload"] if row["record_type"] == "response" else b""
@@ -166,8 +180,8 @@ class WarcWriter(DataSourceArrowWriter):
         """Moves the finished archives into the folder, and removes what failed attempts left."""
         store, folder = fs.FileSystem.from_uri(self.path)
         for m in messages:
-            if m is not None and m.name is not None:
-                store.move(posixpath.join(folder, self.started, m.name), posixpath.join(folder, m.name))
+            for name in m.names if m is not None else ():
+                store.move(posixpath.join(folder, self.started, name), posixpath.join(folder, name))
         store.delete_dir(posixpath.join(folder, self.started))
 
     def abort(self, messages: list[Written | None]) -> None:
@@ -200,14 +214,24 @@ def write_pages(pages: DataFrame, folder: str) -> None:
 
     Of equal payloads of 1000 bytes or more, the one with the largest page_id is
     stored; the others become revisits of it. A null html is an empty payload.
-    Only pages that have such a twin can move for that: all others are joined with
-    nothing.
+    Equal payloads are found by their digests alone. All pages whose digest is not
+    marked as occurring twice are written where they are read, so their payloads are
+    never shuffled; nor are the others, while the table of what occurs twice is small
+    enough for Spark to broadcast.
     """
     pages.sparkSession.dataSource.register(WarcSource)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     own = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("payload_digest"), F.octet_length(payload).cast("long").alias("payload_bytes"))
     twins = own.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("payload_digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("pages")).where("pages > 1")
-    joined = own.join(twins, "payload_digest", "left")
+    twins = stored(twins.select("payload_digest", "stored", F.xxhash64("payload_digest").alias("mark")))
+    table = mark_bits(twins, "mark", TABLE_BITS)
+
+    @F.arrow_udf("boolean")
+    def marked(marks: pa.Array) -> pa.Array:
+        return pa.array(table[marks.to_numpy() & (TABLE_BITS - 1)])
+
+    own = own.withColumn("marked", marked(F.xxhash64("payload_digest")))
+    joined = own.where("marked").join(twins.drop("mark"), "payload_digest", "left").unionByName(own.where("NOT marked").withColumn("stored", F.lit(None).cast("long")))
     again = F.coalesce(F.col("page_id") != F.col("stored"), F.lit(False))
     name = lambda page: F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")))
     records = joined.select(
