@@ -15,6 +15,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from crashlens.llm.words import free_name, stored
+
 BLOCKS = 1024
 
 
@@ -105,20 +107,25 @@ def reshard(docs: DataFrame, folder: str, shards: int = 16, blocks: int = BLOCKS
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    own = [F.col(f"`{c}`") for c in kept]
+    # Names for the columns needed on the way, which no column of docs has.
+    block, target, file, start = (free_name(docs, name) for name in ("block", "target", "file", "start"))
     old = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(shards)).cast("int")
-    block = F.pmod(F.xxhash64("doc_id", F.crc32(F.col("text").cast("binary"))), F.lit(blocks)).cast("int")
-    placed = docs.select(*kept, old.alias("shard"), F.struct("_metadata.file_path", "_metadata.row_index").alias("slot"))
-    sizes = placed.groupBy("shard", block.alias("block")).agg(F.sum(row_size(F.col("text"))).alias("size")).collect()
-    moves = plan_moves({(r["shard"], r["block"]): r["size"] for r in sizes}, shards)
+    block_of = F.pmod(F.xxhash64("doc_id", F.crc32(F.col("text").cast("binary"))), F.lit(blocks)).cast("int")
+    placed = docs.select(*own, old.alias("shard"), F.struct("_metadata.file_path", "_metadata.row_index").alias("slot"))
+    sizes = placed.groupBy("shard", block_of.alias(block)).agg(F.sum(row_size(F.col("text"))).alias("size")).collect()
+    moves = plan_moves({(r["shard"], r[block]): r["size"] for r in sizes}, shards)
     losing = sorted({s for s, _ in moves})
     if losing:
-        targets = spark.createDataFrame([(s, b, t) for (s, b), t in moves.items()], "shard int, block int, target int")
-        affected = placed.drop("slot").where(F.col("shard").isin(losing)).withColumn("block", block)
-        moved = affected.join(F.broadcast(targets), ["shard", "block"], "left").select(*kept, F.coalesce("target", "shard").alias("shard"))
+        # At most one row for each block, so this is small whatever the data.
+        targets = spark.createDataFrame([(s, b, t) for (s, b), t in moves.items()], f"shard int, {block} int, {target} int")
+        affected = placed.drop("slot").where(F.col("shard").isin(losing)).withColumn(block, block_of)
+        moved = affected.join(F.broadcast(targets), ["shard", block], "left").select(*own, F.coalesce(target, "shard").alias("shard"))
         moved.write.partitionBy("shard").parquet(f"{folder}/rewritten")
-        written = spark.read.schema(moved.schema).parquet(f"{folder}/rewritten").select(*kept, "shard", F.struct("_metadata.file_path", "_metadata.row_index").alias("slot"))
-        placed = placed.where(~F.col("shard").isin(losing)).unionByName(written)
-    files = placed.groupBy("shard", F.col("slot.file_path").alias("file")).count()
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
-    starts = files.select("shard", "file", F.coalesce(before, F.lit(0)).alias("start"))
-    return placed.withColumn("file", F.col("slot.file_path")).join(starts, ["shard", "file"]).select(*kept, "shard", (F.col("start") + F.col("slot.row_index")).alias("slot"))
+        rewritten = spark.read.schema(moved.schema).parquet(f"{folder}/rewritten").select(*own, "shard", F.struct("_metadata.file_path", "_metadata.row_index").alias("slot"))
+        placed = placed.where(~F.col("shard").isin(losing)).unionByName(rewritten)
+    files = placed.groupBy("shard", F.col("slot.file_path").alias(file)).count()
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy(file).rowsBetween(Window.unboundedPreceding, -1))
+    # One row for each file. Spark knows its size once it is stored, and broadcasts it unless it is large, so no text is shuffled.
+    starts = stored(files.select("shard", file, F.coalesce(before, F.lit(0)).alias(start)))
+    return placed.withColumn(file, F.col("slot.file_path")).join(starts, ["shard", file]).select(*own, "shard", (F.col(start) + F.col("slot.row_index")).alias("slot"))
