@@ -408,3 +408,11 @@ def crash_report_incremental(spark: SparkSession, data_dir: str, work_dir: str |
 
     work = (work_dir or fresh_folder(spark, "report-refresh")).rstrip("/")
     return refresh_crash_report(spark, data_dir, f"{work}/store", f"{work}/report")
+
+
+def crash_report_after_withdrawals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from crashlens.streaming import read_all_arriving, read_current_answers, update_answers
+
+    work = work_dir or fresh_folder(spark, "current-answers")
+    update_answers(read_all_arriving(spark, data_dir), work)
+    return read_current_answers(spark, work)

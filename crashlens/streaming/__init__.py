@@ -1,5 +1,6 @@
 """Structured Streaming jobs over extract files arriving in a landing folder."""
 
+from crashlens.streaming.current_answers import read_all_arriving, read_current_answers, update_answers
 from crashlens.streaming.ingest import (
     append_new_distinct_rows,
     append_rows,
@@ -15,11 +16,14 @@ __all__ = [
     "append_rows",
     "count_crash_hours",
     "ingest_new_files",
+    "read_all_arriving",
     "read_arriving",
     "read_count",
     "read_crash_hours",
+    "read_current_answers",
     "read_register",
     "refresh_crash_report",
     "running_fatal_crash_count",
+    "update_answers",
     "update_register",
 ]

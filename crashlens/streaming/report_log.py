@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.plans.register import latest_reports, local_time, register_fault, standing_crashes
+from crashlens.sources.folders import read_if_written
 from crashlens.sources.tables import TABLE_SCHEMAS
 from crashlens.streaming.ingest import append_rows, run_stream
 
@@ -46,8 +47,8 @@ def update_register(reports: DataFrame, store_dir: str, available_now: bool = Tr
 
 
 def read_register(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The register as the last finished delivery left it."""
-    slots = spark.read.schema(f"{TABLE_SCHEMAS['reports']}, batch BIGINT").parquet(f"{store_dir.rstrip('/')}/latest")
+    """The register as the last finished delivery left it; empty before the first."""
+    slots = read_if_written(spark, f"{store_dir.rstrip('/')}/latest", f"{TABLE_SCHEMAS['reports']}, batch BIGINT")
     return standing_crashes(slots.where(c("batch") == slots.agg(F.max("batch")).scalar()))
 
 
@@ -94,5 +95,5 @@ def count_crash_hours(
 
 
 def read_crash_hours(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current hourly counts: hour_start (local time as text) and crash_count."""
-    return spark.read.schema("hour_start STRING, crash_count BIGINT").parquet(f"{store_dir.rstrip('/')}/hours")
+    """The current hourly counts: hour_start (local time as text) and crash_count; none before the first delivery."""
+    return read_if_written(spark, f"{store_dir.rstrip('/')}/hours", "hour_start STRING, crash_count BIGINT")
