@@ -27,6 +27,11 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--input", required=True, help="folder holding the five crash tables")
     report.add_argument("--output", required=True, help="folder to write one sub-folder per analysis into")
     report.add_argument("--csv-extract", action="store_true", help="read a CSV extract delivery")
+    report.add_argument(
+        "--one-line-values",
+        action="store_true",
+        help="no value of the CSV extract has a line break, so large files can be split among tasks",
+    )
     report.add_argument(
         "--reliable",
         action="store_true",
@@ -36,7 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("crashlens-report").config("spark.ui.enabled", "false").getOrCreate()
-    tables = (load_extract if args.csv_extract else load_tables)(spark, args.input, partitions=args.partitions)
+    load = load_extract if args.csv_extract else load_tables
+    tables = load(spark, args.input, partitions=args.partitions, multi_line=not args.one_line_values)
     for row in crash_report(tables, args.output, reliable=args.reliable).collect():
         print(f"{row.analysis}\t{row.row_count}")
     return 0

@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.functions import is_car
 from crashlens.plans import analyses as A
 from crashlens.plans import breakdowns as B
+from crashlens.plans import delays as D
 from crashlens.plans import offences as O
+from crashlens.plans import odds
 from crashlens.plans import quality as Q
 from crashlens.plans import register as G
+from crashlens.plans import release
 from crashlens.plans import report as R
 from crashlens.plans import rows as W
 from crashlens.plans import summaries as S
@@ -306,6 +309,22 @@ def invalid_count_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     return Q.invalid_count_quarantine(_units(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
 
 
+def report_delay_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.report_delay_ranks(_t(spark, data_dir, "reports"))
+
+
+def crash_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.crash_day_forecast(_t(spark, data_dir, "reports"))
+
+
+def public_person_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return release.public_person_release(_t(spark, data_dir, "persons"))
+
+
+def fatality_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.fatality_odds(*(_t(spark, data_dir, name) for name in ("units", "persons", "restrictions", "charges")))
+
+
 # --- loading, sinks and the report ---------------------------------------------
 
 
@@ -361,9 +380,14 @@ def crash_report_parameters(
     return R.read_answers(spark, out)
 
 
-def crash_report_from_extract(spark: SparkSession, extract_dir: str, out_dir: str) -> DataFrame:
-    """The report over a CSV extract delivery (`Units_use.csv`, `Primary_Person_use.csv`, ...)."""
-    return R.crash_report(load_extract(spark, extract_dir), out_dir)
+def crash_report_from_extract(
+    spark: SparkSession, extract_dir: str, out_dir: str, multi_line: bool = True
+) -> DataFrame:
+    """The report over a CSV extract delivery (`Units_use.csv`, `Primary_Person_use.csv`, ...).
+
+    `multi_line=False` splits large files among tasks; no value may then have a line break.
+    """
+    return R.crash_report(load_extract(spark, extract_dir, multi_line=multi_line), out_dir)
 
 
 # --- streaming -----------------------------------------------------------------
@@ -416,3 +440,19 @@ def crash_report_after_withdrawals(spark: SparkSession, data_dir: str, work_dir:
     work = work_dir or fresh_folder(spark, "current-answers")
     update_answers(read_all_arriving(spark, data_dir), work)
     return read_current_answers(spark, work)
+
+
+def crash_condition_overlap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from crashlens.streaming import read_conditions, read_overlap, update_summaries
+
+    work = work_dir or fresh_folder(spark, "condition-summaries")
+    update_summaries(read_conditions(spark, data_dir), work)
+    return read_overlap(spark, work)
+
+
+def weekly_top_states_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    from crashlens.streaming import count_weekly_states, read_arriving, read_weekly_states
+
+    work = work_dir or fresh_folder(spark, "weekly-states")
+    count_weekly_states(read_arriving(spark, data_dir, "reports"), _t(spark, data_dir, "units"), work)
+    return read_weekly_states(spark, work)

@@ -11,6 +11,7 @@ from crashlens.operators.distinct import (
 from crashlens.operators.joins import anti_join_null_safe, drop_null_keys, left_join_null_safe
 from crashlens.operators.lookup import join_lookup, materialize
 from crashlens.operators.ranking import (
+    count_above,
     first_by,
     rank_between,
     rank_by_levels,
@@ -24,6 +25,7 @@ __all__ = [
     "left_join_null_safe",
     "approx_distinct_count",
     "approx_heavy_hitters",
+    "count_above",
     "count_by",
     "count_distinct",
     "count_distinct_by",

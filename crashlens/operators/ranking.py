@@ -18,6 +18,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.operators.lookup import materialize
+
 _RANK = "__rank"
 
 
@@ -103,3 +105,26 @@ def rank_by_levels(df: DataFrame, measure: str, rank_col: str = "rank") -> DataF
     )
     joined = df.join(ranks, F.col(measure).eqNullSafe(F.col(level)), "inner")
     return joined.select(*df.columns, rank_col)
+
+
+def count_above(df: DataFrame, measure: str, above: str = "above", same: str = "same") -> DataFrame:
+    """Append how many rows have a larger measure and how many, the row included, have the same; NULL is below all.
+
+    For measures with very many different values, of which `rank_by_levels` would sort
+    all in one task. The values are counted and dealt out in ranges; only the sum of each
+    range reaches the driver, and sums run within ranges. Values are joined back to the
+    rows by the measure.
+    """
+    levels = df.groupBy(F.col(measure).alias("__level")).agg(F.count(F.lit(1)).alias(same))
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Kept in the checkpoint folder, as the ranges must not be drawn again with other borders.
+    levels = materialize(levels.repartitionByRange(ranges, F.col("__level").desc_nulls_last()).withColumn("__range", F.spark_partition_id()))
+    sums = {r["__range"]: r["rows"] for r in levels.groupBy("__range").agg(F.sum(same).alias("rows")).collect()}
+    before, offsets = 0, []
+    for number in sorted(sums):
+        offsets += [F.lit(number), F.lit(before)]
+        before += sums[number]
+    window = Window.partitionBy("__range").orderBy(F.col("__level").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.create_map(*offsets)[F.col("__range")] if offsets else F.lit(0)
+    placed = levels.select("__level", same, (offset + F.coalesce(F.sum(same).over(window), F.lit(0))).cast("bigint").alias(above))
+    return df.join(placed, F.col(measure).eqNullSafe(F.col("__level"))).select(*df.columns, above, same)

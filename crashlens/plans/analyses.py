@@ -227,10 +227,9 @@ def approx_top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5, tr
 
     For very large inputs: a sketch of `tracked` counters takes the place of every
     ZIP's exact count (see `approx_heavy_hitters` for its error). Columns: zip,
-    involvement_estimate and rank by the estimate. More than `k` ZIPs are asked of
-    the sketch, so that those tied at the cut stay.
+    involvement_estimate and rank by the estimate, with all ZIPs tied at the cut.
     """
-    totals = approx_heavy_hitters(_alcohol_involvements(units, persons), "zip", "weight", 100 * k, tracked)
+    totals = approx_heavy_hitters(_alcohol_involvements(units, persons), "zip", "weight", tracked=tracked)
     return top_k_with_ties(totals.withColumnRenamed("estimate", "involvement_estimate"), "involvement_estimate", k)
 
 

@@ -109,19 +109,20 @@ def check_columns(table: str, df: DataFrame, required: Iterable[str] | None = No
 
 
 def read_table(
-    spark: SparkSession, folder: str, table: str, fmt: str = "parquet", partitions: int | None = None
+    spark: SparkSession, folder: str, table: str, fmt: str = "parquet", partitions: int | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read one crash table from `folder` (one `<table>.<fmt>` file or folder) and check it.
 
     CSV input is read by header with every column as nullable text (see
-    `crashlens.sources.csv.read_text_csv`). `partitions` spreads the rows
+    `crashlens.sources.csv.read_text_csv`); with `multi_line=False`, for files without
+    line breaks in values, Spark splits large ones. `partitions` spreads the rows
     round-robin over that many partitions; by default Spark sizes the scan
     splits itself (`spark.sql.files.maxPartitionBytes`), which is what large
     inputs want.
     """
     path = f"{folder.rstrip('/')}/{table}.{fmt}"
     if fmt == "csv":
-        df = read_text_csv(spark, path)
+        df = read_text_csv(spark, path, multi_line=multi_line)
     else:
         df = spark.read.format(fmt).load(path)
     df = check_columns(table, normalize_columns(df))
@@ -143,22 +144,25 @@ class CrashTables:
 
 
 def load_tables(
-    spark: SparkSession, folder: str, fmt: str = "parquet", partitions: int | None = None
+    spark: SparkSession, folder: str, fmt: str = "parquet", partitions: int | None = None, multi_line: bool = True
 ) -> CrashTables:
-    """Read and check all five tables in `folder`; nothing is scanned until an action."""
-    return CrashTables(**{name: read_table(spark, folder, name, fmt, partitions) for name in TABLE_NAMES})
+    """Read and check all five tables in `folder` (see `read_table`); nothing is scanned until an action."""
+    return CrashTables(**{name: read_table(spark, folder, name, fmt, partitions, multi_line) for name in TABLE_NAMES})
 
 
-def load_extract(spark: SparkSession, folder: str, partitions: int | None = None) -> CrashTables:
+def load_extract(
+    spark: SparkSession, folder: str, partitions: int | None = None, multi_line: bool = True
+) -> CrashTables:
     """Read a CSV extract delivery: the five files of `EXTRACT_FILES` in `folder`.
 
     Every column is nullable text bound by header name (headers in any case,
     any order, extra columns allowed); each table is checked for the columns
-    the analyses read.
+    the analyses read. `multi_line=False` lets Spark split large files, if no value
+    has a line break in it.
     """
     tables = {}
     for name in TABLE_NAMES:
-        df = normalize_columns(read_text_csv(spark, f"{folder.rstrip('/')}/{EXTRACT_FILES[name]}"))
+        df = normalize_columns(read_text_csv(spark, f"{folder.rstrip('/')}/{EXTRACT_FILES[name]}", multi_line=multi_line))
         df = check_columns(name, df)
         tables[name] = df.repartition(partitions) if partitions else df
     return CrashTables(**tables)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over extract files arriving in a landing folder."""
 
+from crashlens.streaming.condition_overlap import read_conditions, read_overlap, update_summaries
 from crashlens.streaming.current_answers import read_all_arriving, read_current_answers, update_answers
 from crashlens.streaming.ingest import (
     append_new_distinct_rows,
@@ -8,22 +9,34 @@ from crashlens.streaming.ingest import (
     read_count,
     running_fatal_crash_count,
 )
-from crashlens.streaming.report_log import count_crash_hours, read_crash_hours, read_register, update_register
+from crashlens.streaming.report_log import (
+    count_crash_hours,
+    count_weekly_states,
+    read_crash_hours,
+    read_register,
+    read_weekly_states,
+    update_register,
+)
 from crashlens.streaming.report_refresh import ingest_new_files, refresh_crash_report
 
 __all__ = [
     "append_new_distinct_rows",
     "append_rows",
     "count_crash_hours",
+    "count_weekly_states",
     "ingest_new_files",
     "read_all_arriving",
     "read_arriving",
+    "read_conditions",
     "read_count",
     "read_crash_hours",
     "read_current_answers",
+    "read_overlap",
     "read_register",
+    "read_weekly_states",
     "refresh_crash_report",
     "running_fatal_crash_count",
     "update_answers",
     "update_register",
+    "update_summaries",
 ]

@@ -1,6 +1,6 @@
-"""The crash register and the hourly crash counts, kept current as reports arrive.
+"""The crash register, hourly crash counts and weekly leading states, kept current as reports arrive.
 
-Both jobs read arriving `reports` files once each, and keep their progress in the
+All jobs read arriving `reports` files once each, and keep their progress in the
 folder that they are given, so a run that was stopped goes on where it was.
 """
 
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashlens.functions import known
+from crashlens.operators import materialize, top_k_with_ties
 from crashlens.plans.register import latest_reports, local_time, register_fault, standing_crashes
 from crashlens.sources.folders import read_if_written
 from crashlens.sources.tables import TABLE_SCHEMAS
@@ -97,3 +99,33 @@ def count_crash_hours(
 def read_crash_hours(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current hourly counts: hour_start (local time as text) and crash_count; none before the first delivery."""
     return read_if_written(spark, f"{store_dir.rstrip('/')}/hours", "hour_start STRING, crash_count BIGINT")
+
+
+def count_weekly_states(
+    reports: DataFrame, units: DataFrame, store_dir: str, k: int = 5, lateness: str = "10 days", available_now: bool = True
+) -> StreamingQuery:
+    """Keep `<store>/leaders` current: the `k` licence states with most crashes in each week, ties kept.
+
+    Takes reports of new crashes received within `lateness`, whose own times say so.
+    A crash counts once in a week for each state among its units, whatever the number
+    of its reports; the state of the stream holds one row for each crash and week.
+    `units` is complete from the start.
+    """
+    store = store_dir.rstrip("/")
+    states = materialize(units.where(c("crash_id").isNotNull() & known("veh_lic_state_id")).select("crash_id", c("veh_lic_state_id").alias("state")).distinct())
+    week = F.to_date(F.date_trunc("week", local_time("crash_time")))
+    crashes = reports.where((c("report_kind") == "NEW") & hour_fault(lateness).isNull()).select(week.alias("week_start"), "crash_id")
+    counted = crashes.dropDuplicates(["week_start", "crash_id"]).join(states, "crash_id").groupBy("week_start", "state").agg(F.count(F.lit(1)).alias("crash_count"))
+
+    def replace(batch: DataFrame, number: int) -> None:
+        leaders = top_k_with_ties(batch, "crash_count", k, ["week_start"])
+        leaders.withColumn("batch", F.lit(number).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(f"{store}/leaders/slot={number % 2}")
+
+    writer = counted.writeStream.outputMode("complete").foreachBatch(replace)
+    return run_stream(writer.option("checkpointLocation", f"{store}/checkpoint"), available_now)
+
+
+def read_weekly_states(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current leaders: week_start (a Monday), state, crash_count and rank; none before the first delivery."""
+    leaders = read_if_written(spark, f"{store_dir.rstrip('/')}/leaders", "week_start DATE, state STRING, crash_count BIGINT, rank BIGINT, batch BIGINT")
+    return leaders.where(c("batch") == leaders.agg(F.max("batch")).scalar()).select("week_start", "state", "crash_count", "rank")

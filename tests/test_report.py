@@ -45,6 +45,20 @@ def test_report_writes_eight_answers_and_reruns_cleanly(spark, scratch_dir):
         assert len([p for p in (out / name).iterdir() if p.name.startswith("part-")]) == 1
 
 
+def test_report_files_list_their_rows_by_rank(spark, scratch_dir):
+    # Many made-up makes and ZIPs over many partitions, so that rows would be out of order unless they are sorted.
+    units = [(i, 1, f"V{i}", "PASSENGER CAR", f"MAKE {i % 40:02}", "RED", "TX", str(i * 7 % 40 % 13), "0", "NA", "NA", "NA") for i in range(400)]
+    persons = [(i, 1, 1, "KILLED", "MALE", f"GROUP {i % 7}", "Positive", f"{i * i % 17:05}") for i in range(400)]
+    tables = crash_tables(spark, units=units, persons=persons)
+    wide = {"makes_by_casualties": {"first": 1, "last": 99}, "top_alcohol_zips": {"k": 99}, "top_ethnicity_by_body_style": {"k": 99}}
+    R.crash_report(tables, f"{scratch_dir}/report", parameters=wide)
+    for name in wide:
+        (part,) = Path(f"{scratch_dir}/report/{name}").glob("part-*")
+        header, *rows = [line.split(",") for line in part.read_text().splitlines()]
+        ranked = [(int(row[-1]), row[:2]) for row in rows]
+        assert header[-1] == "rank" and len(rows) > 6 and ranked == sorted(ranked)
+
+
 def test_top_state_without_qualifying_crash(spark, scratch_dir):
     persons = [(1, 1, 1, "KILLED", "MALE", "W", "NA", "1")]
     data = _stage(spark, Path(scratch_dir) / "data", persons=persons)

@@ -9,12 +9,14 @@ import pytest
 from crashlens.sources import (
     MissingColumnError,
     check_columns,
+    load_extract,
     load_tables,
     read_lines,
     read_text_csv,
     write_lines,
     write_single_csv,
 )
+from crashlens.sources.tables import EXTRACT_FILES, REQUIRED_COLUMNS
 from tests.conftest import as_bag
 
 
@@ -103,3 +105,17 @@ def test_load_tables_from_csv_folder(spark, scratch_dir):
     tables = load_tables(spark, str(folder), fmt="csv")
     assert dict(tables.units.dtypes)["crash_id"] == "string"
     assert tables.units.count() == 12 and tables.persons.where("drvr_zip = '01001'").count() == 2
+
+
+def test_large_extract_files_are_split_if_values_have_one_line(spark, scratch_dir):
+    for table, name in EXTRACT_FILES.items():
+        columns = REQUIRED_COLUMNS[table]
+        line = ",".join("x" * 40 for _ in columns)
+        Path(scratch_dir, name).write_text("\n".join([",".join(columns).upper(), *[line] * 9000]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    try:
+        whole, split = (load_extract(spark, scratch_dir, multi_line=m).units for m in (True, False))
+        assert whole.count() == split.count() == 9000
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
