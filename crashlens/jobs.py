@@ -28,6 +28,7 @@ from crashlens.plans import release
 from crashlens.plans import report as R
 from crashlens.plans import rows as W
 from crashlens.plans import summaries as S
+from crashlens.plans import wordings
 from crashlens.sources.csv import read_text_csv, write_single_csv
 from crashlens.sources.folders import fresh_folder
 from crashlens.sources.tables import TABLE_NAMES, load_extract, load_tables, read_table
@@ -367,6 +368,10 @@ WIDER_REPORT = {
 }
 
 
+def charge_wording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wordings.charge_wording_groups(_t(spark, data_dir, "charges"))
+
+
 def crash_report_parameters(
     spark: SparkSession,
     data_dir: str,
