@@ -9,6 +9,7 @@ itself and merged into what is there; no earlier record is read again.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +60,12 @@ def read_overlap(spark: SparkSession, store_dir: str) -> DataFrame:
     """For each two conditions the estimated crashes with both and with only one of them; always six rows."""
     summaries = read_if_written(spark, f"{store_dir.rstrip('/')}/summaries", _SUMMARY)
     latest = summaries.where(c("batch") == summaries.agg(F.max("batch")).scalar())
-    known = spark.createDataFrame([(name,) for name in CONDITIONS], "condition STRING").join(latest, "condition", "left")
-    one, other = (known.select(c("condition").alias(f"condition_{k}"), c("sketch").alias(f"sketch_{k}")) for k in "ab")
+    pairs = spark.createDataFrame(list(combinations(CONDITIONS, 2)), "condition_a STRING, condition_b STRING")
+    for k in "ab":
+        pairs = pairs.join(latest.select(c("condition").alias(f"condition_{k}"), c("sketch").alias(f"sketch_{k}")), f"condition_{k}", "left")
     a, b = c("sketch_a"), c("sketch_b")
     size = lambda sketch: F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
     only = lambda own, other: size(F.when(other.isNull(), own).otherwise(F.theta_difference(own, other)))
-    return one.join(other, c("condition_a") < c("condition_b")).select(
+    return pairs.select(
         "condition_a", "condition_b", size(F.theta_intersection(a, b)).alias("both_estimate"), only(a, b).alias("only_a_estimate"), only(b, a).alias("only_b_estimate")
     )
