@@ -1,6 +1,6 @@
 """Readers and writers for crash extracts and reports."""
 
-from crashlens.sources.csv import read_text_csv, write_csv, write_single_csv
+from crashlens.sources.csv import read_text_csv, spans_lines, write_csv, write_single_csv
 from crashlens.sources.folders import checkpoint_root, fresh_folder
 from crashlens.sources.tables import (
     CRASH_KEY,
@@ -37,6 +37,7 @@ __all__ = [
     "read_lines",
     "read_table",
     "read_text_csv",
+    "spans_lines",
     "write_csv",
     "write_lines",
     "write_single_csv",

@@ -13,6 +13,7 @@ from crashlens.sources import (
     load_tables,
     read_lines,
     read_text_csv,
+    spans_lines,
     write_lines,
     write_single_csv,
 )
@@ -68,6 +69,13 @@ def test_csv_keeps_line_breaks_and_tells_empty_text_from_null(spark, scratch_dir
     assert as_bag(read_text_csv(spark, out).collect()) == as_bag(rows)
 
 
+def test_csv_that_needs_whole_files_is_told_from_others(spark, scratch_dir):
+    # Made-up texts: line breaks and quotes in values, and neither.
+    for name, text, expected in (("plain", 'a "b", c', False), ("break", "a\nb", True), ("return", "a\rb", True), ("empty", None, False)):
+        write_single_csv(spark.createDataFrame([(text, "1"), ("x", "2")], "text string, n string"), f"{scratch_dir}/{name}")
+        assert spans_lines(spark, f"{scratch_dir}/{name}") == expected, name
+
+
 def test_text_lines_overwrite(spark, scratch_dir):
     out = str(Path(scratch_dir) / "lines")
     write_lines(spark.createDataFrame([("one",), ("two",)], "line string"), "line", out)
