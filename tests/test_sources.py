@@ -14,6 +14,7 @@ from crashlens.sources import (
     read_lines,
     read_text_csv,
     spans_lines,
+    write_csv,
     write_lines,
     write_single_csv,
 )
@@ -76,6 +77,13 @@ def test_csv_that_needs_whole_files_is_told_from_others(spark, scratch_dir):
         assert spans_lines(spark, f"{scratch_dir}/{name}") == expected, name
 
 
+def test_compressed_csv_reads_back_alike(spark, scratch_dir):
+    rows = [("a, b", "1"), (None, "2"), ("", "3"), ("c\nd", "4")]
+    write_csv(spark.createDataFrame(rows, "text string, n string"), f"{scratch_dir}/packed", compression="gzip")
+    assert all(p.suffix == ".gz" for p in Path(scratch_dir, "packed").glob("part-*"))
+    assert as_bag(read_text_csv(spark, f"{scratch_dir}/packed").collect()) == as_bag(rows)
+
+
 def test_text_lines_overwrite(spark, scratch_dir):
     out = str(Path(scratch_dir) / "lines")
     write_lines(spark.createDataFrame([("one",), ("two",)], "line string"), "line", out)
