@@ -5,7 +5,7 @@ holding a NULL. The crash analyses count a NULL crash id as one crash, so they
 take distinct rows first (grouping treats NULL as a value) and count those.
 Spark plans this as a partial aggregate per partition, a shuffle of the
 already-reduced keys and a final aggregate, so a hot key is collapsed before it
-is shuffled.
+is shuffled. Whole rows hardly repeat, so `distinct_rows` shuffles them first.
 """
 
 from __future__ import annotations
@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column, NULL matching NULL, reduced to one."""
-    return df.distinct()
+    """Rows equal in every column, NULL matching NULL, reduced to one.
+
+    Meant for tables with few copies. Rows are dealt out by their values before any
+    are compared: a task that compared all rows it scans would keep nearly all of
+    them in memory, and a file's row groups can be of any size.
+    """
+    return df.repartition(*(F.col(f"`{name}`") for name in df.columns)).distinct()
 
 
 def count_rows(df: DataFrame, name: str = "row_count") -> DataFrame:

@@ -82,3 +82,18 @@ def test_units_are_filtered_before_they_are_deduplicated(spark, folder):
         plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
         distinct = plan.index("contrib_factr_1_id", plan.index("Aggregate [", plan.index("Join Inner")))
         assert "Join LeftSemi" in plan[distinct:], job.__name__
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "crash_dataset_load",
+    ],
+)
+def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder, name):
+    lines = plan_text(getattr(jobs, name)(spark, folder), "simple").splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "contrib_factr_1_id" in line]
+    assert scans
+    for scan in scans:
+        above = next(line for line in reversed(lines[:scan]) if "Exchange" in line or "Aggregate" in line)
+        assert "Exchange" in above, name
