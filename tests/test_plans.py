@@ -90,6 +90,7 @@ def test_units_are_filtered_before_they_are_deduplicated(spark, folder):
         "crash_dataset_load",
         "damage_scale_digits",
         "distinct_units",
+        "unit_casualties",
     ],
 )
 def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder, name):
