@@ -91,6 +91,7 @@ def test_units_are_filtered_before_they_are_deduplicated(spark, folder):
         "damage_scale_digits",
         "distinct_units",
         "unit_casualties",
+        "casualties_by_make_ranked",
     ],
 )
 def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder, name):
