@@ -95,6 +95,7 @@ def test_units_are_filtered_before_they_are_deduplicated(spark, folder):
         "makes_by_casualties",
         "units_with_damages",
         "body_style_unit_counts",
+        "casualties_per_make",
     ],
 )
 def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder, name):
