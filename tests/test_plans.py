@@ -96,6 +96,7 @@ def test_units_are_filtered_before_they_are_deduplicated(spark, folder):
         "units_with_damages",
         "body_style_unit_counts",
         "casualties_per_make",
+        "make_rank_within_body_style",
     ],
 )
 def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder, name):
