@@ -99,6 +99,7 @@ def test_units_are_filtered_before_they_are_deduplicated(spark, folder):
         "make_rank_within_body_style",
         "make_unit_counts",
         "top_make_per_body_style",
+        "top_makes_with_ties",
     ],
 )
 def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder, name):
