@@ -10,7 +10,7 @@ its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import expressions as X
@@ -174,27 +174,38 @@ def crash_cube(units: DataFrame) -> DataFrame:
 
     `units` is de-duplicated. One row for each combination of values, for every
     choice of dimensions; by_state, by_body_style and by_factor tell a NULL in the
-    data from a total. Units are first added up per crash and combination, so the
-    eight groupings work on fewer rows and distinct crashes need no list of ids.
+    data from a total. Units are first added up per crash and combination. In each
+    grouping one of a crash's rows is marked to stand for it, so distinct crashes are a
+    sum of marks, and what the eight groupings keep in memory is their groups alone.
     """
     dimensions = {"state": "veh_lic_state_id", "body_style": "veh_body_styl_id", "factor": "contrib_factr_1_id"}
     rows = units.select(*(c(v).alias(k) for k, v in dimensions.items()), "crash_id", X.unit_casualties().alias("n"))
     per_crash = rows.groupBy(*dimensions, "crash_id").agg(F.count(F.lit(1)).alias("units"), F.sum("n").alias("n"))
-    choices = [[d for i, d in enumerate(dimensions) if choice >> i & 1] for choice in range(8)]
+    # With a number of its own the exchange stays as fine as the session allows, so each task sorts little.
+    per_crash = per_crash.repartition(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")), "crash_id")
+    # Each order of the dimensions is sorted once and serves the choices that it starts with.
+    marks, names = {frozenset(dimensions): F.lit(1)}, list(dimensions)
+    for turn in range(3):
+        order = names[turn:] + names[:turn]
+        for size in range(3):
+            kept = frozenset(order[:size])
+            if kept not in marks:
+                first = F.row_number().over(Window.partitionBy("crash_id", *order[:size]).orderBy(*order[size:])) == 1
+                per_crash = per_crash.withColumn(f"mark_{len(marks)}", first.cast("int"))
+                marks[kept] = c(f"mark_{len(marks)}")
     groups = F.array(
         *(
             F.struct(
                 *(F.lit(d in kept).alias(f"by_{d}") for d in dimensions),
                 *((c(d) if d in kept else F.lit(None).cast("string")).alias(d) for d in dimensions),
+                mark.alias("crashes"),
             )
-            for kept in choices
+            for kept, mark in marks.items()
         )
     )
-    keys = [*(f"by_{d}" for d in dimensions), *dimensions]
-    spread = per_crash.select(F.explode(groups).alias("g"), "crash_id", "units", "n").select("g.*", "crash_id", "units", "n")
-    crashes = spread.groupBy(*keys, "crash_id").agg(F.sum("units").alias("units"), F.sum("n").alias("n"))
-    return crashes.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("crash_count"),
+    spread = per_crash.select(F.explode(groups).alias("g"), "units", "n").select("g.*", "units", "n")
+    return spread.groupBy(*(f"by_{d}" for d in dimensions), *dimensions).agg(
+        F.sum("crashes").alias("crash_count"),
         F.sum("units").cast("bigint").alias("unit_count"),
         F.sum("n").cast("bigint").alias("casualties"),
     )

@@ -113,6 +113,11 @@ def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder,
         assert "Exchange" in above, name
 
 
+def test_cube_keeps_no_crash_ids_in_its_eight_groupings(spark, folder):
+    plan = plan_text(jobs.crash_cube(spark, folder), "simple")
+    assert "crash_id" not in plan[: plan.index("Generate explode")]
+
+
 def test_crash_states_are_dealt_out_before_they_are_compared(spark, folder):
     lines = plan_text(crash_states(read_table(spark, folder, "units")), "simple").splitlines()
     assert "Exchange" in next(line for line in reversed(lines) if "Exchange" in line or "Aggregate" in line)
