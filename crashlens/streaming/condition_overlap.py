@@ -60,9 +60,10 @@ def read_overlap(spark: SparkSession, store_dir: str) -> DataFrame:
     """For each two conditions the estimated crashes with both and with only one of them; always six rows."""
     summaries = read_if_written(spark, f"{store_dir.rstrip('/')}/summaries", _SUMMARY)
     latest = summaries.where(c("batch") == summaries.agg(F.max("batch")).scalar())
-    pairs = spark.createDataFrame(list(combinations(CONDITIONS, 2)), "condition_a STRING, condition_b STRING")
-    for k in "ab":
-        pairs = pairs.join(latest.select(c("condition").alias(f"condition_{k}"), c("sketch").alias(f"sketch_{k}")), f"condition_{k}", "left")
+    # One row with the sketch of each condition, so that the pairs need no join.
+    sketches = latest.agg(*(F.max(F.when(c("condition") == name, c("sketch"))).alias(name) for name in CONDITIONS))
+    pair = lambda one, other: F.struct(F.lit(one).alias("condition_a"), F.lit(other).alias("condition_b"), c(one).alias("sketch_a"), c(other).alias("sketch_b"))
+    pairs = sketches.select(F.inline(F.array(*(pair(*names) for names in combinations(CONDITIONS, 2)))))
     a, b = c("sketch_a"), c("sketch_b")
     size = lambda sketch: F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
     only = lambda own, other: size(F.when(other.isNull(), own).otherwise(F.theta_difference(own, other)))
