@@ -16,14 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+#: Whole rows that one task compares, about; a few hundred bytes of memory for each.
+ROWS_A_TASK = 200_000
+
+
+def distinct_rows(df: DataFrame, row_count: int | None = None) -> DataFrame:
     """Rows equal in every column, NULL matching NULL, reduced to one.
 
     Meant for tables with few copies. Rows are dealt out by their values before any
     are compared: a task that compared all rows it scans would keep nearly all of
-    them in memory, and a file's row groups can be of any size.
+    them in memory, and a file's row groups can be of any size. Given the `row_count` of
+    a large table, the number of tasks grows with it, so that none gets more than about
+    ROWS_A_TASK; otherwise the session's number of shuffle partitions holds.
     """
-    return df.repartition(*(F.col(f"`{name}`") for name in df.columns)).distinct()
+    values = [F.col(f"`{name}`") for name in df.columns]
+    tasks = -(-(row_count or 0) // ROWS_A_TASK)
+    # Few tasks are left to adaptive execution, which uses all cores for them.
+    return (df.repartition(tasks, *values) if tasks > 8 else df.repartition(*values)).distinct()
 
 
 def count_rows(df: DataFrame, name: str = "row_count") -> DataFrame:

@@ -132,7 +132,7 @@ def load_summary(tables: CrashTables) -> DataFrame:
     """Rows per table as loaded, units after removing exact duplicate rows."""
     frames = []
     for name, df in tables.items():
-        counted = distinct_units(df) if name == "units" else df
+        counted = distinct_units(df, df.count()) if name == "units" else df
         total = counted.agg(F.count(F.lit(1)).alias("row_count"))
         frames.append(total.select(F.lit(name).alias("table_name"), "row_count"))
     out = frames[0]

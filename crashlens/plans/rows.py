@@ -26,14 +26,15 @@ from crashlens.sources.tables import UNIT_KEY
 c = F.col
 
 
-def distinct_units(units: DataFrame) -> DataFrame:
+def distinct_units(units: DataFrame, row_count: int | None = None) -> DataFrame:
     """The units table with exact duplicate rows removed, comparing every column.
 
     Every column takes part, including ones no analysis reads, so two rows that
     differ only in VIN both stay. This is the widest shuffle of the library:
-    jobs that run several analyses compute it once.
+    jobs that run several analyses compute it once. `row_count` sets the number of
+    tasks for a large table (see `distinct_rows`).
     """
-    return distinct_rows(units)
+    return distinct_rows(units, row_count)
 
 
 def charge_speed_flags(charges: DataFrame, text: str = X.SPEED) -> DataFrame:

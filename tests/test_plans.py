@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from crashlens import jobs
+from crashlens.operators import distinct
 from crashlens.sources.tables import read_table
 from crashlens.streaming.report_log import crash_states
 from tests.conftest import data_root
@@ -113,6 +115,20 @@ def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder,
         assert "Exchange" in above, name
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "damage_scale_digits",
+    ],
+)
+def test_tasks_that_compare_units_grow_with_the_table(spark, folder, name, monkeypatch):
+    rows = read_table(spark, folder, "units").count()
+    monkeypatch.setattr(distinct, "ROWS_A_TASK", rows // 40)
+    plan = plan_text(getattr(jobs, name)(spark, folder), "simple")
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert tasks and min(tasks) >= 40
+
+
 def test_cube_keeps_no_crash_ids_in_its_eight_groupings(spark, folder):
     plan = plan_text(jobs.crash_cube(spark, folder), "simple")
     assert "crash_id" not in plan[: plan.index("Generate explode")]
