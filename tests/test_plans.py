@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from pathlib import Path
 
 import pytest
 
@@ -130,6 +131,12 @@ def test_tasks_that_compare_units_grow_with_the_table(spark, folder, name, monke
     assert tasks and min(tasks) >= 40
 
 
+def test_quarantine_compares_a_large_table_in_many_tasks(spark, folder, scratch_dir, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_A_TASK", read_table(spark, folder, "units").count() // 40)
+    jobs.invalid_count_quarantine(spark, folder, scratch_dir)
+    assert len(list(Path(scratch_dir, "clean").glob("part-*"))) >= 35
+
+
 def test_cube_keeps_no_crash_ids_in_its_eight_groupings(spark, folder):
     plan = plan_text(jobs.crash_cube(spark, folder), "simple")
     assert "crash_id" not in plan[: plan.index("Generate explode")]
