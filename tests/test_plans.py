@@ -121,6 +121,7 @@ def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder,
     [
         "damage_scale_digits",
         "distinct_units",
+        "unit_casualties",
     ],
 )
 def test_tasks_that_compare_units_grow_with_the_table(spark, folder, name, monkeypatch):
