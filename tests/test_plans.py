@@ -128,6 +128,7 @@ def test_whole_units_rows_are_dealt_out_before_they_are_compared(spark, folder,
         "body_style_unit_counts",
         "casualties_per_make",
         "make_rank_within_body_style",
+        "make_unit_counts",
     ],
 )
 def test_tasks_that_compare_units_grow_with_the_table(spark, folder, name, monkeypatch):
