@@ -19,6 +19,7 @@ from crashlens.operators import anti_join_null_safe, count_distinct_by, first_by
 from crashlens.plans import analyses as A
 from crashlens.plans.register import latest_reports
 from crashlens.plans.rows import distinct_units
+from crashlens.sources.folders import fresh_folder
 from crashlens.sources.tables import UNIT_KEY, CrashTables
 
 c = F.col
@@ -27,6 +28,8 @@ c = F.col
 TOTALS = "part STRING, name STRING, detail STRING, looks ARRAY<STRUCT<color: STRING, state: STRING>>, value BIGINT, known BIGINT, entries BIGINT"
 ANSWERS = "analysis STRING, body_style STRING, item STRING, value BIGINT, rank BIGINT"
 _GROUP = ("part", "name", "detail", "looks")
+#: What the counts of de-duplicated units read.
+_COUNTED = (*UNIT_KEY, "veh_body_styl_id", "veh_make_id", "tot_injry_cnt", "death_cnt")
 
 
 def standing_tables(tables: CrashTables, reports: DataFrame) -> CrashTables:
@@ -42,7 +45,11 @@ def crash_totals(tables: CrashTables) -> DataFrame:
     both. `entries` is 0 only for a group that nothing belongs to any more; `known`
     counts the numbers that a sum of casualties is made of, as a sum of none is NULL.
     """
-    units, persons = distinct_units(tables.units), tables.persons
+    persons, spark = tables.persons, tables.units.sparkSession
+    # Written once: the counts below filter units differently, and Spark would deal out and compare the whole rows anew for each filter.
+    units, folder = distinct_units(tables.units).select(*_COUNTED), fresh_folder(spark, "units")
+    units.write.parquet(folder)
+    units = spark.read.schema(units.schema).parquet(folder)
 
     def part(name: str, rows: DataFrame, value: str, item: str | None = None, detail: str | None = None, looks: str | None = None, known: Column | None = None, entries: Column | None = None) -> DataFrame:
         texts = (c(k).cast("string") if k else F.lit(None).cast("string") for k in (item, detail))

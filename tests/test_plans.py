@@ -11,7 +11,8 @@ import pytest
 
 from crashlens import jobs
 from crashlens.operators import distinct
-from crashlens.sources.tables import read_table
+from crashlens.plans.totals import crash_totals
+from crashlens.sources.tables import load_tables, read_table
 from crashlens.streaming.report_log import crash_states
 from tests.conftest import data_root
 
@@ -147,6 +148,13 @@ def test_quarantine_compares_a_large_table_in_many_tasks(spark, folder, scratch_
     assert len(list(Path(scratch_dir, "clean").glob("part-*"))) >= 35
 
 
+def test_totals_compare_whole_units_rows_only_once(spark, folder):
+    def compared(df):
+        return [line for line in plan_text(df, "simple").splitlines() if "Aggregate(keys=" in line and "contrib_factr_1_id" in line]
+
+    assert compared(jobs.make_unit_counts(spark, folder)) and not compared(crash_totals(load_tables(spark, folder)))
+
+
 def test_cube_keeps_no_crash_ids_in_its_eight_groupings(spark, folder):
     plan = plan_text(jobs.crash_cube(spark, folder), "simple")
     assert "crash_id" not in plan[: plan.index("Generate explode")]
